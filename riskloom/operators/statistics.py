@@ -248,30 +248,19 @@ def box_stats(df: DataFrame, columns: Sequence[str] = config.NUMERIC,
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = config.NUMERIC + (config.LABEL,)
                        ) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns (one aggregation).
+    """Pearson correlation of every ordered pair of columns.
 
-    NULL when either column is constant; the diagonal is exactly 1 otherwise.
+    Means and centred cross products come from two aggregations (a d x d
+    result); NULL when either column is constant, exactly 1 on the diagonal
+    otherwise.
     """
+    from riskloom.operators.linalg import correlation, moments
+
     columns = list(columns)
-    aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]
-    for i in range(len(columns)):
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.covar_pop(F.col(columns[i]).cast("double"),
-                                    F.col(columns[j]).cast("double")).alias(f"c{i}_{j}"))
-    one = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            si, sj = F.col(f"s{i}"), F.col(f"s{j}")
-            ok = (si > 0) & (sj > 0)
-            if i == j:
-                r = F.when(ok, F.lit(1.0))
-            else:
-                cov = F.col(f"c{min(i, j)}_{max(i, j)}")
-                r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (si * sj))))
-            rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                 r.cast("double").alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    r = correlation(moments(df, columns))
+    rows = [(a, b, None if math.isnan(r[i, j]) else float(r[i, j]))
+            for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def describe(df: DataFrame, columns: Sequence[str] = config.NUMERIC) -> DataFrame:

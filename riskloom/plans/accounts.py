@@ -260,3 +260,121 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 42
 def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first raw rows in account-number order."""
     return profiling.preview(raw_accounts(spark, data_dir), n)
+
+
+_CATEGORY_COLUMNS = ["SEX", "EDUCATION", "MARRIAGE"] + [f"PAY_{m}" for m in range(1, 7)]
+_LEVELS_LONG = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, label FROM c"
+    for c in _CATEGORY_COLUMNS + ["label"])
+
+VALUE_COUNTS_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + "), l AS (" + _LEVELS_LONG + """)
+SELECT feature, level, CAST(COUNT(*) AS BIGINT) AS count,
+       COUNT(*) * 1.0 / SUM(COUNT(*)) OVER (PARTITION BY feature) AS share
+FROM l GROUP BY feature, level
+"""
+
+LUMP_RARE_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + "), l AS (" + _LEVELS_LONG + """),
+v AS (SELECT feature, level, COUNT(*) AS n,
+             COUNT(*) * 1.0 / SUM(COUNT(*)) OVER (PARTITION BY feature) AS share
+      FROM l GROUP BY feature, level),
+r AS (SELECT feature, CASE WHEN share < 0.01 THEN 'others' ELSE level END AS level, SUM(n) AS n
+      FROM v GROUP BY 1, 2)
+SELECT feature, level, CAST(n AS BIGINT) AS count, n * 1.0 / SUM(n) OVER (PARTITION BY feature) AS share
+FROM r
+"""
+
+DISTINCT_PROFILE_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + "), l AS (" + _LEVELS_LONG + """)
+SELECT feature, CAST(COUNT(DISTINCT level) AS BIGINT) AS n_distinct,
+       list_sort(list(DISTINCT level)) AS levels
+FROM l GROUP BY feature
+"""
+
+_ASSOC_LONG = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, label FROM c"
+    for c in _CATEGORY_COLUMNS)
+
+CROSSTAB_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + "), l AS (" + _ASSOC_LONG + """)
+SELECT feature, level, CAST(SUM(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS BIGINT) AS label_0,
+       CAST(SUM(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS label_1
+FROM l GROUP BY feature, level
+"""
+
+TARGET_RATE_BY_LEVEL_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + "), l AS (" + _ASSOC_LONG + """),
+t AS (SELECT feature, level, SUM(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS n0,
+             SUM(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n1 FROM l GROUP BY 1, 2)
+SELECT feature, level, 0 AS label, CAST(n0 AS BIGINT) AS count, n0 * 1.0 / (n0 + n1) AS share FROM t
+UNION ALL
+SELECT feature, level, 1, CAST(n1 AS BIGINT), n1 * 1.0 / (n0 + n1) FROM t
+"""
+
+_RAW = ["ID", "LIMIT_BAL", "SEX", "EDUCATION", "MARRIAGE", "AGE", "PAY_0", "PAY_2", "PAY_3",
+        "PAY_4", "PAY_5", "PAY_6"] + [f"BILL_AMT{m}" for m in range(1, 7)] + [
+    f"PAY_AMT{m}" for m in range(1, 7)] + ["label"]
+_CLEAN_NAMES = ["PAY_1" if c == "PAY_0" else c for c in _RAW]
+
+NULL_PROFILE_SQL = """WITH d AS (
+  SELECT ID, LIMIT_BAL, CASE WHEN SEX IN (1, 2) THEN SEX END AS SEX,
+         CASE WHEN EDUCATION IN (1, 2, 3, 4) THEN EDUCATION END AS EDUCATION,
+         CASE WHEN MARRIAGE IN (1, 2, 3) THEN MARRIAGE END AS MARRIAGE, AGE, PAY_0 AS PAY_1,
+         PAY_2, PAY_3, PAY_4, PAY_5, PAY_6, BILL_AMT1, BILL_AMT2, BILL_AMT3, BILL_AMT4,
+         BILL_AMT5, BILL_AMT6, PAY_AMT1, PAY_AMT2, PAY_AMT3, PAY_AMT4, PAY_AMT5, PAY_AMT6, label
+  FROM card_accounts)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS missing FROM d"
+    for c in _CLEAN_NAMES)
+
+DROPPED_ROWS_SQL = """
+SELECT CAST(b AS BIGINT) AS rows_before, CAST(a AS BIGINT) AS rows_after,
+       CAST(b - a AS BIGINT) AS rows_removed, (b - a) * 1.0 / b AS removed_share
+FROM (SELECT (SELECT COUNT(*) FROM card_accounts) AS b,
+             (SELECT COUNT(*) FROM (""" + CLEAN_ACCOUNTS_SQL + """)) AS a)
+"""
+
+PREVIEW_SQL = "SELECT * FROM card_accounts ORDER BY " + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in _RAW) + " LIMIT 5"
+
+CLASS_BALANCE_SQL = """WITH c AS (""" + CLEAN_ACCOUNTS_SQL + """),
+k AS (SELECT label, COUNT(*) AS nc FROM c GROUP BY label),
+t AS (SELECT CAST(CEIL(0.2 * SUM(nc)) AS BIGINT) AS t, SUM(nc) AS n FROM k),
+q AS (SELECT label, nc, (t.t * nc) // t.n AS base, (t.t * nc) % t.n AS rem, t.t, t.n FROM k, t),
+r AS (SELECT label, nc, base + CASE WHEN ROW_NUMBER() OVER (ORDER BY rem DESC, label)
+                                     <= t - SUM(base) OVER () THEN 1 ELSE 0 END AS test FROM q)
+SELECT 'test' AS split, CAST(label AS INTEGER) AS label, CAST(test AS BIGINT) AS rows,
+       test * 1.0 / SUM(test) OVER () AS share FROM r
+UNION ALL
+SELECT 'train', CAST(label AS INTEGER), CAST(nc - test AS BIGINT),
+       (nc - test) * 1.0 / SUM(nc - test) OVER () FROM r
+"""
+
+FEATURE_GROUPS_SQL = """
+SELECT feature, CASE
+  WHEN feature LIKE '%PAY_1%' OR feature LIKE '%PAY_2%' OR feature LIKE '%PAY_3%'
+    OR feature LIKE '%PAY_4%' OR feature LIKE '%PAY_5%' OR feature LIKE '%PAY_6%' THEN
+    CASE WHEN feature LIKE '%delay%' THEN 'Payment_Delays'
+         WHEN feature LIKE '%paid_duly%' THEN 'On_Time_Payments'
+         WHEN feature LIKE '%no_consumption%' THEN 'No_Consumption' ELSE 'Payment_Status' END
+  WHEN feature LIKE 'SEX\\_%' ESCAPE '\\' THEN 'Gender'
+  WHEN feature LIKE 'EDUCATION\\_%' ESCAPE '\\' THEN 'Education'
+  WHEN feature LIKE 'MARRIAGE\\_%' ESCAPE '\\' THEN 'Marital_Status'
+  WHEN feature IN ('LIMIT_BAL', 'AGE') THEN 'Demographics_Basic'
+  WHEN feature LIKE 'BILL_AMT%' THEN 'Bill_Amounts'
+  WHEN feature LIKE 'PAY_AMT%' THEN 'Payment_Amounts'
+  WHEN feature = 'avg_bill' THEN 'Derived_Features' ELSE 'Other' END AS feature_group
+FROM (SELECT UNNEST(['LIMIT_BAL', 'AGE', 'BILL_AMT1', 'BILL_AMT2', 'BILL_AMT3', 'BILL_AMT4',
+  'BILL_AMT5', 'BILL_AMT6', 'PAY_AMT1', 'PAY_AMT2', 'PAY_AMT3', 'PAY_AMT4', 'PAY_AMT5',
+  'PAY_AMT6', 'avg_bill', 'PAY_1_no_consumption', 'PAY_1_paid_duly', 'PAY_1_delay',
+  'PAY_2_no_consumption', 'PAY_2_paid_duly', 'PAY_2_delay', 'PAY_3_no_consumption',
+  'PAY_3_paid_duly', 'PAY_3_delay', 'PAY_4_no_consumption', 'PAY_4_paid_duly', 'PAY_4_delay',
+  'PAY_5_no_consumption', 'PAY_5_paid_duly', 'PAY_5_delay', 'PAY_6_no_consumption',
+  'PAY_6_paid_duly', 'PAY_6_delay', 'SEX_female', 'SEX_male', 'EDUCATION_graduate_school',
+  'EDUCATION_high_school', 'EDUCATION_others', 'EDUCATION_university', 'MARRIAGE_divorce',
+  'MARRIAGE_married', 'MARRIAGE_single']) AS feature)
+"""
+
+ORDINAL_LEVELS_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + """)
+SELECT c.ID, c.EDUCATION, CAST(e.level_order AS INTEGER) AS EDUCATION_rank,
+       c.MARRIAGE, CAST(m.level_order AS INTEGER) AS MARRIAGE_rank
+FROM c
+LEFT JOIN code_book e ON e.attribute = 'EDUCATION' AND e.level = c.EDUCATION
+LEFT JOIN code_book m ON m.attribute = 'MARRIAGE' AND m.level = c.MARRIAGE
+"""
