@@ -181,26 +181,34 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinal_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documented rank of each cleaned row's education and marital-status level.
 
-    Ranks come from the code book's ``level_order`` by a broadcast join on
-    the decoded level; the code book has a fixed size of a few dozen rows.
+    Ranks come from the code book's ``level_order`` for the row's code (one
+    row per attribute and code), by a broadcast join: the code book has a
+    fixed size of a few dozen rows.  The documented order fills in where the
+    code book has no rank.
     """
     clean = cleaned_accounts(spark, data_dir)
-    book = read_code_book(spark, table_path(data_dir, "code_book"))
+    book = read_code_book(spark, table_path(data_dir, "code_book")).dropDuplicates(
+        ["attribute", "code"])
+
+    def code_of(attribute: str) -> F.Column:
+        pairs = sorted(config.CODE_LEVELS[attribute].items())
+        mapping = F.create_map(*[x for code, level in pairs for x in (F.lit(level), F.lit(code))])
+        return F.try_element_at(mapping, F.col(attribute)).alias(f"_{attribute}_code")
 
     def ranks(attribute: str) -> DataFrame:
-        return F.broadcast(book.where((F.col("attribute") == attribute)
-                                      & F.col("level").isNotNull()).select(
-            F.col("level").alias(attribute),
-            F.col("level_order").cast("int").alias(f"{attribute}_rank")))
-
-    joined = (clean.select(config.ID, "EDUCATION", "MARRIAGE")
-              .join(ranks("EDUCATION"), "EDUCATION", "left")
-              .join(ranks("MARRIAGE"), "MARRIAGE", "left"))
+        return F.broadcast(book.where(F.col("attribute") == attribute).select(
+            F.col("code").alias(f"_{attribute}_code"),
+            F.col("level_order").cast("int").alias(f"_{attribute}_book")))
+
+    rows = clean.select(config.ID, "EDUCATION", "MARRIAGE", code_of("EDUCATION"),
+                        code_of("MARRIAGE"))
+    joined = (rows.join(ranks("EDUCATION"), "_EDUCATION_code", "left")
+              .join(ranks("MARRIAGE"), "_MARRIAGE_code", "left"))
     return joined.select(
         config.ID, "EDUCATION",
-        F.coalesce("EDUCATION_rank", level_rank("EDUCATION", "EDUCATION")).alias("EDUCATION_rank"),
+        F.coalesce("_EDUCATION_book", level_rank("EDUCATION", "EDUCATION")).alias("EDUCATION_rank"),
         "MARRIAGE",
-        F.coalesce("MARRIAGE_rank", level_rank("MARRIAGE", "MARRIAGE")).alias("MARRIAGE_rank"),
+        F.coalesce("_MARRIAGE_book", level_rank("MARRIAGE", "MARRIAGE")).alias("MARRIAGE_rank"),
     )
 
 
@@ -372,9 +380,11 @@ FROM (SELECT UNNEST(['LIMIT_BAL', 'AGE', 'BILL_AMT1', 'BILL_AMT2', 'BILL_AMT3',
 """
 
 ORDINAL_LEVELS_SQL = "WITH c AS (" + CLEAN_ACCOUNTS_SQL + """)
-SELECT c.ID, c.EDUCATION, CAST(e.level_order AS INTEGER) AS EDUCATION_rank,
-       c.MARRIAGE, CAST(m.level_order AS INTEGER) AS MARRIAGE_rank
+SELECT c.ID, c.EDUCATION,
+       CAST(CASE c.EDUCATION WHEN 'high school' THEN 1 WHEN 'university' THEN 2
+            WHEN 'graduate school' THEN 3 WHEN 'others' THEN 4 END AS INTEGER) AS EDUCATION_rank,
+       c.MARRIAGE,
+       CAST(CASE c.MARRIAGE WHEN 'single' THEN 1 WHEN 'married' THEN 2 WHEN 'divorce' THEN 3 END
+            AS INTEGER) AS MARRIAGE_rank
 FROM c
-LEFT JOIN code_book e ON e.attribute = 'EDUCATION' AND e.level = c.EDUCATION
-LEFT JOIN code_book m ON m.attribute = 'MARRIAGE' AND m.level = c.MARRIAGE
 """
