@@ -97,3 +97,22 @@ def rank_by_key(df: DataFrame, group_cols: Sequence[str], key_col: str, rows: in
     return joined.withColumn(
         rank_col, F.col("_offset") + F.row_number().over(w_local) - 1
     ).drop("_bucket", "_offset")
+
+
+def unique_keys(df: DataFrame, seed: int = 20250101, columns: Sequence[str] | None = None
+                ) -> DataFrame:
+    """Add ``_key`` and ``_key2``: two seeded 64-bit hashes identifying each row.
+
+    Identical rows are told apart by their copy number, so the pair is
+    unique per stored row and does not depend on partitioning.
+    """
+    columns = list(df.columns if columns is None else columns)
+    numbered = number_copies(df, columns)
+    ident = columns + ["copy_no"]
+    return numbered.withColumn("_key", seeded_key(seed, ident)).withColumn(
+        "_key2", seeded_key(seed + 1, ident)).drop("copy_no")
+
+
+def uniform01(seed: int, columns: Sequence[str]) -> F.Column:
+    """A reproducible uniform number in [0, 1) from a seed and columns."""
+    return F.pmod(seeded_key(seed, columns), F.lit(1 << 53)).cast("double") / float(1 << 53)

@@ -11,8 +11,13 @@ WORK_SUBDIR = "riskloom"
 
 
 def build_session(master: str | None = None, app_name: str = "riskloom",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and Arrow transfer on."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and Arrow transfer on.
+
+    ``driver_memory`` only takes effect when the session starts the JVM
+    (local mode: the driver is the whole cluster).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "riskloom",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
