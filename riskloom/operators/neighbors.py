@@ -61,8 +61,9 @@ def _block_top_k(features: list[str], k: int, exclude: str | None):
     def run(query: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if query.empty or train.empty:
             return _empty()
-        X = query[features].to_numpy(dtype=np.float64)
-        Y = train[features].to_numpy(dtype=np.float64)
+        X0 = query[features].to_numpy(dtype=np.float64)
+        Y0 = train[features].to_numpy(dtype=np.float64)
+        X, Y = X0, Y0
         center = Y.mean(axis=0)
         X = X - center
         Y = Y - center
@@ -85,7 +86,9 @@ def _block_top_k(features: list[str], k: int, exclude: str | None):
             kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
             limit = np.where(np.isfinite(kth), kth + 2 * tol, np.inf)
             r, c = np.nonzero((d2 <= limit[:, None]) & np.isfinite(d2))
-            diff = Y[c] - xs[r]
+            # Exact distances from the original values: the same arithmetic
+            # for a pair in every block, so exact ties stay ties.
+            diff = Y0[c] - X0[r + s]
             rows_out.append(r + s)
             cols_out.append(c)
             dist_out.append(np.sqrt(np.einsum("ij,ij->i", diff, diff)))

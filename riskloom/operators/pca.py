@@ -62,11 +62,20 @@ class PCAFit:
                              outputPrefix=prefix)
 
 
+TIE = 1e-9
+
+
 def sign_fixed(vectors: np.ndarray) -> np.ndarray:
-    """Flip each row so its largest absolute entry is positive (first on a tie)."""
+    """Flip each row so its largest absolute entry is positive.
+
+    Entries within ``TIE`` of the largest magnitude count as tied (collinear
+    one-hot pairs load with equal size and opposite sign); the first of them
+    in column order decides.
+    """
     out = vectors.copy()
     for i, v in enumerate(out):
-        j = int(np.argmax(np.abs(v)))
+        a = np.abs(v)
+        j = int(np.nonzero(a >= a.max() - TIE)[0][0])
         if v[j] < 0:
             out[i] = -v
     return out
