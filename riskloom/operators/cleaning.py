@@ -55,8 +55,18 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def clean_accounts(df: DataFrame, levels=None) -> DataFrame:
-    """Cleaned client rows: decoded and complete; repeats are kept as they are."""
-    return drop_incomplete(decode_accounts(df, levels))
+    """Cleaned client rows: decoded and complete; repeats are kept as they are.
+
+    Completeness is tested on the raw columns (not NULL, category codes in
+    the documented lists) before decoding, which keeps the same rows as
+    dropping incomplete decoded rows but lets the scan apply the filters.
+    """
+    levels = config.CODE_LEVELS if levels is None else levels
+    df = normalize_names(df)
+    cond = complete_condition([c for c in config.CLEAN_COLUMNS if c in df.columns])
+    for column in config.CATEGORIES:
+        cond = cond & F.col(column).isin(*sorted(levels[column]))
+    return decode_accounts(df.where(cond), levels)
 
 
 def complete_condition(columns) -> F.Column:

@@ -1,4 +1,4 @@
-"""PCA, information, naive Bayes and persistence against numpy references."""
+"""PCA, information, naive Bayes and persistence against numpy computations."""
 
 import numpy as np
 import pytest

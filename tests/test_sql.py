@@ -1,4 +1,4 @@
-"""Queries against the reference SQL kept beside them, run by DuckDB."""
+"""Queries against the SQL statements of the same results kept beside them, run by DuckDB."""
 
 import math
 import os
