@@ -334,6 +334,17 @@ def mean_precision(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
         .alias("mean_precision"))
 
 
+def curve_summary(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
+    """ROC AUC and average precision from one ordered scan of the scores."""
+    o = ordered_scores(scored, cols)
+    precision = _div(F.col("tp"), F.col("tp") + F.col("fp"))
+    agg = o.agg(F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
+                F.sum(F.col("pos") * precision).alias("_ap"),
+                F.first("P").alias("P"), F.first("N").alias("N"))
+    return agg.select(_div(F.col("_s"), 2.0 * F.col("P") * F.col("N")).alias("roc_auc"),
+                      _div(F.col("_ap"), F.col("P")).alias("average_precision"))
+
+
 def metric_table(scored: DataFrame, cols: ScoreCols = DEFAULT,
                  with_probability: bool = True) -> DataFrame:
     """Long (metric, value) table of confusion counts, threshold metrics, AUC and AP."""
@@ -342,7 +353,7 @@ def metric_table(scored: DataFrame, cols: ScoreCols = DEFAULT,
     parts = [m, rates]
     names = ["tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"]
     if with_probability:
-        parts += [roc_auc(scored, cols).select("roc_auc"), average_precision(scored, cols)]
+        parts += [curve_summary(scored, cols)]
         names += ["roc_auc", "average_precision"]
     names += ["actual_rate", "predicted_rate"]
     row = combine_rows(*parts)
