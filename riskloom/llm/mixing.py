@@ -20,6 +20,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARE, MAX_EPOCHS = 1.5, 2.0
 UNRATED, RATED = 2.0, {0: 1.0, 1: 4.0}
 ROWS_A_RANGE = 2_000
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -83,6 +84,9 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, share: float
     sized = spark.read.parquet(path)
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    # A table of one row per source is sent to all executors up to this size, so that the rows
+    # of a large source stay where they are.
+    small = F.broadcast if sizes.count() <= BROADCAST_SOURCES else lambda df: df
     # A null source is a source of its own, also in joins.
     named = lambda df: df.withColumn("name", F.concat(F.lit("="), "source")).fillna({"name": ""})
     plan = (named(source_targets(sizes, share, max_epochs))
@@ -92,14 +96,14 @@ def mix_sources(docs: DataFrame, quality: DataFrame | None = None, share: float
             .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
             .drop("source", "rows"))
     # Keys of weight 1 or more fall evenly enough into equal ranges of 1 - exp(-key).
-    dealt = named(sized).join(plan, "name").withColumn(
+    dealt = named(sized).join(small(plan), "name").withColumn(
         "range", F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")))
     running = Window.partitionBy("name").orderBy("range")
     ends = (dealt.groupBy("name", "range", "rest").agg(F.sum("size").alias("words"))
             .withColumn("used", F.sum("words").over(running) - F.col("words"))
             .filter((F.col("used") < F.col("rest")) & (F.col("used") + F.col("words") >= F.col("rest")))
             .select("name", F.col("range").alias("end"), "used"))
-    placed = dealt.join(ends, "name", "left")
+    placed = dealt.join(small(ends), "name", "left")
     sure = placed.filter("end is null or range <> end").withColumn("extra", F.coalesce(F.col("range") < F.col("end"), F.lit(False)))
     in_order = Window.partitionBy("name").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     last = (placed.filter("range = end")
