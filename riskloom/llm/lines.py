@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import stored
 from riskloom.session import table_path
 
-WORDS = r"[^\x20\x09-\x0D]+"
 MIN_EDITED_WORDS = 10
 
 
-def words_of(line: Column) -> Column:
-    """Lower-case words of a line."""
-    return F.regexp_extract_all(F.lower(line), F.lit(WORDS), F.lit(0))
+def normal(line: Column) -> Column:
+    """A line in lower case, with one space between its words and none around them."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -40,36 +39,41 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     ) | ((F.size(short) + 1 == F.size(long)) & (rest(short, at) == rest(long, at + 1)))
 
 
-def _halves(words: Column, count: Column) -> Column:
-    """Keys of the halves that a line can share with one of ``length`` or length + 1 words.
+def _halves(line: Column, count: Column) -> Column:
+    """Hashes of the halves that a line can share with one that is one edit away.
 
-    ``start`` and ``size`` give the words outside the shared half.
+    Two lines of which the shorter has n words agree in the first n // 2 words or in the
+    last n - n // 2.  In order: both for n words, then both for n - 1.
     """
-    def key(length: Column, head: bool) -> Column:
-        half = F.floor(length / 2).cast("int")
-        shared = F.slice(words, 1, half) if head else F.slice(words, count - (length - half) + 1, length - half)
-        return F.struct(
-            F.xxhash64(F.lit(head), length, shared).alias("half"), (count > length).alias("longer"),
-            F.when(F.lit(head), half + 1).otherwise(1).alias("start"),
-            F.when(F.lit(head), count - half).otherwise(count - (length - half)).alias("size"))
+    def half(length: Column, head: bool) -> Column:
+        size = F.floor(length / 2).cast("int")
+        words = F.call_function("substring_index", line, F.lit(" "), size if head else size - length)
+        return F.xxhash64(F.lit(head), length, words)
 
-    keys = F.array(*(key(n, head) for n in (count, count - 1) for head in (True, False)))
-    return F.when(count > MIN_EDITED_WORDS, keys).when(count == MIN_EDITED_WORDS, F.slice(keys, 1, 2))
+    halves = [half(n, head) for n in (count, count - 1) for head in (True, False)]
+    return F.when(count > MIN_EDITED_WORDS, F.array(*halves)).when(count == MIN_EDITED_WORDS, F.array(*halves[:2]))
 
 
 def _edited(docs: DataFrame, first: DataFrame) -> DataFrame:
     """Lines of ``first`` that are one edit away from an earlier one: doc_id and line_no."""
-    halves = first.select("at", F.explode("halves").alias("h")).select("at", "h.*")
-    shared = (halves.groupBy("half").agg(F.count_if(~F.col("longer")).alias("equal"), F.count_if("longer").alias("more"))
-              .filter("equal > 1 or (equal > 0 and more > 0)"))
-    marks = halves.join(shared, "half").filter("equal > 1 or more > 0").select(
-        F.col("at.doc_id").alias("doc_id"),
-        F.struct("at.line_no", "half", "longer", "start", "size",
-                 (F.col("equal") > 1).alias("same"), (F.col("more") > 0).alias("other")).alias("mark"))
+    sharing = Window.partitionBy("half")
+    length = F.col("count") - F.col("longer").cast("int")
+    middle = F.floor(length / 2).cast("int")
+    marks = (first.select("at", "count", F.posexplode("halves").alias("place", "half"))
+             .withColumn("longer", F.col("place") >= 2)
+             .withColumn("equal", F.count_if(~F.col("longer")).over(sharing))
+             .withColumn("more", F.count_if("longer").over(sharing))
+             .filter("if(longer, equal > 0, equal > 1 or more > 0)")
+             # The words outside the shared half, where the edit must be.
+             .withColumn("start", F.when(F.col("place") % 2 == 0, middle + 1).otherwise(1))
+             .withColumn("size", F.when(F.col("place") % 2 == 0, F.col("count") - middle)
+                         .otherwise(F.col("count") - length + middle))
+             .select("at.doc_id", F.struct("at.line_no", "half", "longer", "start", "size", (F.col("equal") > 1).alias("same"),
+                                           (F.col("more") > 0).alias("other")).alias("mark")))
     marked = docs.join(marks.groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "doc_id")
     lines = (marked.select("doc_id", "marks", F.split("text", "\n").alias("lines"))
              .select("doc_id", "lines", F.explode("marks").alias("mark"))
-             .select("doc_id", "mark.*", words_of(F.get("lines", F.col("mark.line_no"))).alias("words"))
+             .select("doc_id", "mark.*", F.split(normal(F.get("lines", F.col("mark.line_no"))), " ").alias("words"))
              .withColumn("part", F.slice("words", F.col("start"), F.col("size"))))
 
     # Equal lengths meet without the word at the same place; a whole part meets longer ones without a word.
@@ -99,8 +103,8 @@ def _edited(docs: DataFrame, first: DataFrame) -> DataFrame:
     checks = texts.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "earlier_line")).alias("checks"))
     return (docs.join(checks, "doc_id").select("doc_id", "checks", F.split("text", "\n").alias("lines"))
             .select("doc_id", "lines", F.explode("checks").alias("check"))
-            .select("doc_id", "check.line_no", words_of(F.get("lines", F.col("check.line_no"))).alias("a"),
-                    words_of(F.col("check.earlier_line")).alias("b"))
+            .select("doc_id", "check.line_no", F.split(normal(F.get("lines", F.col("check.line_no"))), " ").alias("a"),
+                    F.split(normal(F.col("check.earlier_line")), " ").alias("b"))
             .filter(one_edit_apart(F.col("a"), F.col("b"))).select("doc_id", "line_no").distinct())
 
 
@@ -113,12 +117,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        F.struct("doc_id", "line_no").alias("at"), words_of(F.col("line")).alias("words"))
-    counted = lines.withColumn("count", F.size("words"))
-    hashed = counted.select(
-        "at", F.when(F.col("count") > 0, F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words"))).alias("same"),
-        _halves(F.col("words"), F.col("count")).alias("halves"), F.when(F.col("count") == 0, F.col("at")).alias("blank"))
-    first = stored(hashed.groupBy("same", "blank").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "lines")
+        F.struct("doc_id", "line_no").alias("at"), normal(F.col("line")).alias("line"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
+    counted = lines.withColumn("count", F.when(F.col("line") == "", 0).otherwise(spaces + 1))
+    # Lines without words are told apart by their place, so that all of them stay.
+    own = F.when(F.col("count") == 0, F.col("at"))
+    hashed = counted.select("at", "count", F.xxhash64("line", own).alias("same"), F.xxhash64(F.lit(1), "line", own).alias("same_too"),
+                            _halves(F.col("line"), F.col("count")).alias("halves"))
+    first = stored(hashed.groupBy("same", "same_too").agg(
+        F.min("at").alias("at"), F.first("count").alias("count"), F.first("halves").alias("halves")), "lines")
     gone = _edited(texts, first)
     kept = (first.select("at.*").join(gone, ["doc_id", "line_no"], "left_anti").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("line_no")).alias("__kept")))
