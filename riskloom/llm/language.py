@@ -28,8 +28,8 @@ FAMILIES = {
     "indic": "bn gu hi mr ne pa ur",
 }
 #: Labelled texts to learn from, per language; more add little to models of this size.
-TEXTS_A_LANGUAGE = 1_000
-BINS, SIZES = 1 << 12, (1, 2, 3, 4)
+TEXTS_A_LANGUAGE = 500
+BINS, SIZES = 1 << 12, (1, 2, 3)
 #: Letters of any script count; other ASCII characters are all read as a space.
 LETTERS = np.where((LOWER >= 0x80) | ((LOWER >= 0x61) & (LOWER <= 0x7A)), LOWER, 0x20).astype(np.uint32)
 
@@ -47,21 +47,20 @@ def ngram_bins(data: np.ndarray, borders: np.ndarray) -> Iterator[np.ndarray]:
         code = code * np.uint32(257) + letters[size - 1:size - 1 + len(data)]
         if size in SIZES:
             bins = (code * np.uint32(0x9E3779B1) + np.uint32(size * 0x85EBCA6B & 0xFFFFFFFF)) >> np.uint32(20)
-            yield np.where(left >= size, bins, BINS)
+            bins[left < size] = BINS
+            yield bins.astype(np.int64)
 
 
 def margins(data: np.ndarray, borders: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Mean over a text's n-grams of the rows of ``weights``, for each text; the last row is the bias."""
-    total = np.zeros((len(borders) - 1, weights.shape[1]), np.float64)
-    full = np.flatnonzero(np.diff(borders))
-    if len(full):
-        table = np.vstack([weights[:-1], np.zeros((1, weights.shape[1]), np.float32)])
-        for bins in ngram_bins(data, borders):
-            total[full] += np.add.reduceat(table[bins], borders[full], dtype=np.float64)
-    return total / np.maximum(np.diff(borders), 1)[:, None] + weights[-1]
+    bins = np.stack([*ngram_bins(data, borders)])
+    counts = np.zeros((len(borders) - 1, BINS), np.float32)
+    for k, (at, to) in enumerate(zip(borders, borders[1:])):
+        counts[k] = np.bincount(bins[:, at:to].ravel(), minlength=BINS + 1)[:BINS]
+    return counts @ weights[:-1] / np.maximum(np.diff(borders), 1)[:, None] + weights[-1]
 
 
-def fit_svm(texts: pd.Series, side: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> np.ndarray:
+def fit_svm(texts: pd.Series, side: np.ndarray, steps: int = 100, penalty: float = 1e-4) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, sides balanced.
 
     ``side`` is 1 or -1.  Accelerated gradient descent on mean n-gram counts; returns a
@@ -72,11 +71,11 @@ def fit_svm(texts: pd.Series, side: np.ndarray, steps: int = 300, penalty: float
         data = np.frombuffer(text.encode(), np.uint8)
         for bins in ngram_bins(data, np.array([0, len(data)])):
             rows[k] += np.bincount(bins, minlength=BINS + 1) / max(1, len(data))
-    spread = np.sqrt((rows[:, :BINS] ** 2).mean(0)) + 1e-3
+    spread = np.sqrt(np.einsum("ij,ij->j", rows, rows)[:BINS] / len(rows)) + 1e-3
     rows[:, :BINS] /= spread
     rows[:, BINS] = np.sqrt(BINS)
     share = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum())).astype(np.float32)
-    rate = 1 / (2 * float((share * (rows ** 2).sum(1)).sum()) + penalty)
+    rate = 1 / (2 * float(share @ np.einsum("ij,ij->i", rows, rows)) + penalty)
     weights = ahead = np.zeros(BINS + 1, np.float32)
     for step in range(steps):
         short = np.maximum(0, 1 - side * (rows @ ahead))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES, SLICE_ROWS = 1_000_000, 2_000
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), range(0x41, 0x5B)).astype(np.uint8)
 #: An odd multiplier whose powers tell the places of a word's bytes apart, modulo 2**64.
@@ -17,7 +17,8 @@ PLACE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes of consecutive rows and their n + 1 borders, about SLICE_BYTES at a time.
+    """Bytes of consecutive rows and their n + 1 borders, about SLICE_BYTES and at most
+    SLICE_ROWS at a time.
 
     A null text counts as empty.  A longer text makes a slice of its own.
     """
@@ -30,6 +31,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(borders, borders[at] + SLICE_BYTES, "right")) - 1)
+        to = min(to, at + SLICE_ROWS)
         yield data[borders[at]:borders[to]], borders[at:to + 1] - borders[at]
         at = to
 
