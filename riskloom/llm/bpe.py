@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from riskloom.session import table_path
 
 NEVER = 2**60
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 4_000_000
+CACHED_WORDS = 500_000
+SLICE_BYTES = 1_000_000
 # White space in the vocabulary's sense: str.split() also splits at the controls 1C to 1F.
 SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROLS = re.compile("[\x1c-\x1f]")
