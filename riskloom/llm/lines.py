@@ -113,9 +113,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay; only ``text`` changes, and n_chars with it if there is one.
     Lines without words stay, null texts stay null, and a text of which every line repeats
-    becomes empty.  Rows that share a doc_id and line are one line and stay together.
+    becomes empty.  Rows that share a doc_id and line are one line and stay together.  Rows
+    without a doc_id pass unchanged.
     """
-    texts = docs.select("doc_id", "text")
+    named = docs.filter("doc_id is not null")
+    texts = named.select("doc_id", "text")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         F.struct("doc_id", "line_no").alias("at"), normal(F.col("line")).alias("line"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
@@ -129,13 +131,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = _edited(texts, first)
     kept = (first.select("at.*").join(gone, ["doc_id", "line_no"], "left_anti").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("line_no")).alias("__kept")))
-    split = docs.join(kept, "doc_id", "left").withColumn("__lines", F.split("text", "\n"))
+    # The texts are dealt out by doc_id once for this and the steps above; the other columns
+    # come back by doc_id and, should it repeat, by their place among its rows.
+    place = Window.partitionBy("doc_id").orderBy("__hash")
+    split = (texts.withColumn("__hash", F.xxhash64("text")).withColumn("__place", F.row_number().over(place))
+             .join(kept, "doc_id", "left").select("*", F.split("text", "\n").alias("__lines")))
     left = F.transform(F.coalesce("__kept", F.array().cast("array<int>")), lambda i: F.get("__lines", i))
     text = F.when(F.size("__lines") != F.coalesce(F.size("__kept"), F.lit(0)), F.array_join(left, "\n")).otherwise(F.col("text"))
-    out = split.withColumn("text", text)
+    new = split.select("doc_id", text.alias("text"), "__place")
+    others = (named.withColumn("__hash", F.xxhash64("text")).drop("text")
+              .withColumn("__other", F.row_number().over(place)).drop("__hash"))
+    out = others.join(new, "doc_id").filter("__place - __other = 0")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
