@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from riskloom.session import table_path
 
@@ -283,42 +284,23 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         at = to
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column as array<int>; null and empty texts have none.
-
-    Special tokens spelled out in a text are read as those tokens.
-    """
-    @F.arrow_udf("array<int>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            parts = [encoder.encode([t or "" for t in part.to_pylist()]) for part in _slices(batch)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return run(text)
+def spelled(ids: pa.Array, table: pa.Array) -> pa.Array:
+    """Text of each list of token ids: their spellings, joined by one space; null for null."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    borders = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(borders, table.take(ids.flatten())), " ")
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), joined)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """Text of an array<int> column of token ids: their spellings, joined by one space.
-
-    A null list gives null; an id outside the vocabulary ends the job.
-    """
+    """Text of an array<int> column of token ids; an id outside the vocabulary ends the job."""
     tokens = vocabulary.tokens
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(tokens, pa.string())
         for batch in batches:
-            size = max(1, SLICE_BYTES // 4 * len(batch) // max(1, len(batch.flatten())))
-            parts = []
-            for at in range(0, len(batch), size):
-                part = batch.slice(at, size)
-                spelled = table.take(part.flatten())
-                lengths = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), spelled)
-                joined = pc.binary_join(lists, " ")
-                parts.append(pc.if_else(part.is_null(), pa.scalar(None, pa.string()), joined))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            yield spelled(batch, table)
 
     return run(ids)
 
@@ -327,11 +309,24 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Add ``token_ids`` and the text they decode to, ``decoded``, to rows with a ``text``.
 
     Columns of these two names that the input already has are replaced.  Null and empty
-    texts get an empty list and an empty string.
+    texts get an empty list and an empty string.  Special tokens spelled out in a text are
+    read as those tokens.
     """
     vocabulary = Vocabulary(path)
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), vocabulary))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), vocabulary))
+    docs = docs.drop("token_ids", "decoded")
+    schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, table = Encoder(vocabulary), pa.array(vocabulary.tokens, pa.string())
+        for batch in batches:
+            at = 0
+            for texts in _slices(batch["text"]):
+                ids = encoder.encode([t or "" for t in texts.to_pylist()])
+                own = batch.slice(at, len(texts))
+                yield pa.RecordBatch.from_arrays([*own.columns, ids, spelled(ids, table)], names=schema.names)
+                at += len(texts)
+
+    return docs.mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -169,7 +169,9 @@ def identify(text: Column, model: LanguageModel) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not model.languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), run(text)).otherwise(unknown)
+    # As if not deterministic: else a filter on the result would run the model a second time.
+    found = run.asNondeterministic()(text)
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(unknown)
 
 
 def held_out(docs: DataFrame) -> Column:
