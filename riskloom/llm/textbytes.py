@@ -49,12 +49,13 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, borders: np.ndarray, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every word of the texts: a 64-bit hash, first byte, end, and the number of words up to each border.
 
-    Words end at ASCII white space and at the ends of texts; A to Z count as lower case.
+    Words end at the bytes that ``breaks`` marks, ASCII white space at first, and at the ends
+    of texts; A to Z count as lower case.
     """
-    inside = np.r_[False, ~SPACES[data], False]
+    inside = np.r_[False, ~breaks[data], False]
     cut = np.zeros(len(data) + 1, bool)
     cut[borders] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
