@@ -23,9 +23,9 @@ from riskloom.llm.components import stored
 from riskloom.llm.textbytes import LOWER, text_slices, word_hashes
 from riskloom.session import table_path
 
-CLASSES, BINS = 64, 1 << 14
+CLASSES, BINS = 32, 1 << 13
 COMMON_WORDS = 1 << 17
-ROUNDS, BATCH, RATE = 2, 8_192, 0.5
+ROUNDS, BATCH, RATE = 2, 1 << 15, 0.5
 END = np.int64(1)  # the hash of the token that ends a text
 
 
@@ -50,16 +50,18 @@ class Tokens:
         first[:1] = True
         one = np.where(first, 2, np.r_[0, self.hash[:-1]]).astype(np.uint64)
         two = np.where(first, 3, np.r_[0, one[:-1].astype(np.int64)]).astype(np.uint64)
-        mix = lambda code, seed: ((code * np.uint64(seed)) >> np.uint64(50)).astype(np.int64)
+        mix = lambda code, seed: ((code * np.uint64(seed)) >> np.uint64(51)).astype(np.int64)
         self.features = [mix(one, 0x9E3779B97F4A7C15), BINS + mix(two, 0xC2B2AE3D27D4EB4F),
                          2 * BINS + mix(one * np.uint64(3) + two, 0x165667B19E3779F9)]
 
 
 def log_softmax(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
     """Log probability of every class at each token."""
-    logits = weights[-1] + weights[features[0]] + weights[features[1]] + weights[features[2]]
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    logits = weights[features[0]]
+    for more in (weights[features[1]], weights[features[2]], weights[-1]):
+        logits += more
+    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+    return logits
 
 
 def learn(weights: np.ndarray, tokens: Tokens, scale: np.ndarray) -> None:
@@ -68,13 +70,13 @@ def learn(weights: np.ndarray, tokens: Tokens, scale: np.ndarray) -> None:
         part = [f[at:at + BATCH] for f in tokens.features]
         slope = np.exp(log_softmax(weights, part))
         slope[np.arange(len(slope)), tokens.kind[at:at + BATCH]] -= 1
-        for bins in (*part, np.full(len(slope), len(weights) - 1)):
-            order = np.argsort(bins, kind="stable")
-            starts = np.flatnonzero(np.r_[True, np.diff(bins[order]) != 0])
-            rows = bins[order][starts]
-            total = np.add.reduceat(slope[order], starts)
-            scale[rows] += total ** 2
-            weights[rows] -= RATE * total / np.sqrt(scale[rows] + 1)
+        change = np.zeros_like(weights)
+        for k, bins in enumerate(part):
+            cells = ((bins - k * BINS) * CLASSES)[:, None] + np.arange(CLASSES)
+            change[k * BINS:(k + 1) * BINS] = np.bincount(cells.ravel(), slope.ravel(), BINS * CLASSES).reshape(BINS, CLASSES)
+        change[-1] = slope.sum(0)
+        scale += change ** 2
+        weights -= RATE * change / np.sqrt(scale + 1)
 
 
 def fit_classes(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
