@@ -13,6 +13,7 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.llm.components import stored
 
@@ -50,7 +51,7 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-@F.pandas_udf("line string, fault string")
+@F.pandas_udf(StructType([StructField("line", StringType()), StructField("fault", StringType())]))
 def written(role: pd.Series, text: pd.Series, call: pd.Series, tool: pd.Series, arguments: pd.Series, schema: pd.Series) -> pd.DataFrame:
     """The message as a JSON line, and what is wrong with the arguments of a call."""
     def one(role, text, call, tool, arguments, schema) -> tuple[str, str | None]:

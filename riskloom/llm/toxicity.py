@@ -165,8 +165,9 @@ def _summed(bins: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return np.stack([np.bincount(bins, column, count) for column in rows.T], 1).astype(np.float32)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> Network:
-    """Fit the network to texts and their 0/1 labels by Adam."""
+def train(texts: list[str], toxic: np.ndarray, steps: int = 200, batch: int = 256, rate: float = 0.01) -> Network:
+    """Fit the network to texts and their 0/1 labels by about ``steps`` steps of Adam."""
+    epochs = -(-steps // max(1, len(texts) // batch))
     encoded = [t.encode() for t in texts]
     words = Words(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
     owner = np.repeat(np.arange(len(texts)), np.diff(words.borders))
