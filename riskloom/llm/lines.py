@@ -132,17 +132,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = (first.select("at.*").join(gone, ["doc_id", "line_no"], "left_anti").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("line_no")).alias("__kept")))
     # The texts are dealt out by doc_id once for this and the steps above; the other columns
-    # come back by doc_id and, should it repeat, by their place among its rows.
-    # Sorting by the hash itself, not by a column of it, leaves the texts' shuffle the same.
-    place = Window.partitionBy("doc_id")
-    split = (texts.withColumn("__place", F.row_number().over(place.orderBy(F.xxhash64("text"))))
+    # come back by doc_id and, should it repeat, by text and place among equal rows.
+    # Nothing is computed from the texts before their shuffle, so that it stays the same.
+    split = (texts.withColumn("__place", F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("text")))
+             .withColumn("__own", F.xxhash64("text"))
              .join(kept, "doc_id", "left").select("*", F.split("text", "\n").alias("__lines")))
     left = F.transform(F.coalesce("__kept", F.array().cast("array<int>")), lambda i: F.get("__lines", i))
     text = F.when(F.size("__lines") != F.coalesce(F.size("__kept"), F.lit(0)), F.array_join(left, "\n")).otherwise(F.col("text"))
-    new = split.select("doc_id", text.alias("text"), "__place")
+    new = split.select("doc_id", text.alias("text"), "__place", "__own")
     others = (named.withColumn("__hash", F.xxhash64("text")).drop("text")
-              .withColumn("__other", F.row_number().over(place.orderBy("__hash"))).drop("__hash"))
-    out = others.join(new, "doc_id").filter("__place - __other = 0")
+              .withColumn("__other", F.row_number().over(Window.partitionBy("doc_id", "__hash").orderBy("__hash"))))
+    out = others.join(new, "doc_id").filter("__place - __other = 0 and __own - __hash = 0")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
