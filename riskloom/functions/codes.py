@@ -18,7 +18,7 @@ def decode_code(col: Column | str, attribute: str,
     mapping = F.create_map(*chain.from_iterable(
         (F.lit(code), F.lit(name)) for code, name in sorted(levels[attribute].items())
     ))
-    return F.try_element_at(mapping, c.cast("int"))
+    return F.try_element_at(mapping, c.try_cast("int"))
 
 
 def level_rank(col: Column | str, attribute: str,

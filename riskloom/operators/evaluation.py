@@ -268,7 +268,7 @@ def roc_auc(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
     """Trapezoid area under the ROC curve (ties count half) and the row count."""
     o = ordered_scores(scored, cols)
     area = o.agg(
-        F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
         F.first("P").alias("P"), F.first("N").alias("N"))
     return area.select(
         (F.coalesce(F.col("P"), F.lit(0)) + F.coalesce(F.col("N"), F.lit(0))).cast("bigint")
@@ -295,7 +295,7 @@ def roc_auc_approx(scored: DataFrame, buckets: int = APPROX_BUCKETS,
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
     w = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = per.select("pos", "neg", F.sum("pos").over(w).alias("tp"))
-    area = run.agg(F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
+    area = run.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
                    F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return area.select((F.coalesce(F.col("P"), F.lit(0)) + F.coalesce(F.col("N"), F.lit(0)))
                        .cast("bigint").alias("rows"),
@@ -338,7 +338,7 @@ def curve_summary(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
     """ROC AUC and average precision from one ordered scan of the scores."""
     o = ordered_scores(scored, cols)
     precision = _div(F.col("tp"), F.col("tp") + F.col("fp"))
-    agg = o.agg(F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
+    agg = o.agg(F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos"))).alias("_s"),
                 F.sum(F.col("pos") * precision).alias("_ap"),
                 F.first("P").alias("P"), F.first("N").alias("N"))
     return agg.select(_div(F.col("_s"), 2.0 * F.col("P") * F.col("N")).alias("roc_auc"),

@@ -135,7 +135,8 @@ class _KNNModelReader(MLReader):
 
     def load(self, path: str) -> KNNModel:
         meta = DefaultParamsReader.loadMetadata(path, self.sparkSession.sparkContext)
-        model = DefaultParamsReader.createFromMetadata(meta)  # type: ignore[arg-type]
+        model = self.cls()
+        model._resetUid(meta["uid"])
         DefaultParamsReader.getAndSetParams(model, meta)
         model.training = self.sparkSession.read.parquet(os.path.join(path, "data"))
         return model

@@ -174,7 +174,7 @@ def loadings_table(spark: SparkSession, fit: PCAFit,
 def top_loadings(loadings: DataFrame, n: int = 20) -> DataFrame:
     from pyspark.sql import Window
 
-    w = Window.partitionBy("component").orderBy(F.abs("loading").desc(), F.col("feature"))
+    w = Window.partitionBy("component").orderBy(F.round(F.abs("loading"), 10).desc(), F.col("feature"))
     return (loadings.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("component", F.col("rank").cast("int"), "feature", "loading"))
 
@@ -205,7 +205,7 @@ def feature_importance(loadings: DataFrame, n: int = 10) -> DataFrame:
     from pyspark.sql import Window
 
     imp = loadings.groupBy("feature").agg(F.sum(F.abs("loading")).alias("importance"))
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
+    w = Window.orderBy(F.round("importance", 10).desc(), F.col("feature"))
     return (imp.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select(F.col("rank").cast("int"), "feature", "importance"))
 

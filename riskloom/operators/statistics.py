@@ -99,7 +99,7 @@ def chi_square(table: DataFrame) -> DataFrame:
     labels_present = (F.when(F.col("c0") > 0, 1).otherwise(0)
                       + F.when(F.col("c1") > 0, 1).otherwise(0))
     t = t.withColumn("dof", ((F.col("levels") - 1) * (labels_present - 1)).cast("int"))
-    r = F.col("label_0") + F.col("label_1")
+    r = (F.col("label_0") + F.col("label_1")).cast("double")
     cells = []
     for obs, col_total in (("label_0", "c0"), ("label_1", "c1")):
         e = r * F.col(col_total) / F.col("n")

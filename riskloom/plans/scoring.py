@@ -185,7 +185,7 @@ def grouped_metrics(scored: DataFrame, group: str) -> DataFrame:
         Window.unboundedPreceding, 0)
     run = by_score.withColumn("tp_run", F.sum("pos").over(w))
     auc = run.groupBy(group).agg(
-        F.sum(F.col("neg") * (2 * F.col("tp_run") - F.col("pos"))).alias("_s"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("tp_run") - F.col("pos"))).alias("_s"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     auc = auc.select(group, F.when((F.col("P") > 0) & (F.col("N") > 0),
                                    F.col("_s") / (2.0 * F.col("P") * F.col("N"))).alias("roc_auc"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom import config
+from riskloom.functions.parsing import parse_integer_text
+from riskloom.operators.cleaning import require_columns
 
 _INT_COLUMNS = {"SEX", "EDUCATION", "MARRIAGE", "label"}
 
@@ -33,15 +35,20 @@ CODE_BOOK_SCHEMA = T.StructType(
 
 
 def read_accounts(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw account extract (Parquet) with its declared schema."""
+    """Read the raw account extract (Parquet) with its declared schema.
+
+    Raises ``ValueError`` naming every declared column that the files lack; the schema
+    alone would fill it with NULL.
+    """
+    require_columns(spark.read.parquet(path), config.RAW_COLUMNS)
     return spark.read.schema(ACCOUNT_SCHEMA).parquet(path)
 
 
 def read_accounts_csv(spark: SparkSession, path: str, banner: bool = False) -> DataFrame:
     """Read the account extract from CSV text.
 
-    Every field is read as text and converted with ``try_cast``, so a junk
-    value becomes NULL instead of failing the job.  With ``banner=True`` the
+    Every field is read as text and parsed like an uploaded one, so 50000.0 is
+    50000 and a junk value becomes NULL instead of failing the job.  With ``banner=True`` the
     file carries one title line above the real header; that line is read as
     the header and the real header line is filtered out as data.
     """
@@ -51,7 +58,7 @@ def read_accounts_csv(spark: SparkSession, path: str, banner: bool = False) -> D
     if banner:
         raw = raw.where(F.col("ID").isNull() | (F.trim(F.col("ID")) != F.lit("ID")))
     return raw.select(
-        [F.expr(f"try_cast(trim(`{f.name}`) AS {f.dataType.simpleString()})").alias(f.name)
+        [parse_integer_text(f.name).try_cast(f.dataType).alias(f.name)
          for f in ACCOUNT_SCHEMA.fields]
     )
 
