@@ -87,6 +87,21 @@ def stratified_folds(df: DataFrame, k: int, seed: int = DEFAULT_SPLIT_SEED,
     return ranked.select(*columns, fold.cast("int").alias(fold_col))
 
 
+def expected_balance(df: DataFrame, test_size: float = 0.2,
+                     label_col: str = config.LABEL) -> DataFrame:
+    """The ``class_balance`` of a stratified split of ``df``, from its class counts alone."""
+    counts = class_counts(df, label_col)
+    test = test_quotas(counts, test_size)
+    train = {c: n - test[c] for c, n in counts.items()}
+    rows = []
+    for side, found in (("train", train), ("test", test)):
+        total = found.get(0, 0) + found.get(1, 0)
+        rows += [(side, c, found.get(c, 0), found.get(c, 0) / total if total else None)
+                 for c in (0, 1)]
+    return df.sparkSession.createDataFrame(
+        rows, f"split string, {label_col} int, rows bigint, share double")
+
+
 def class_balance(split: DataFrame, label_col: str = config.LABEL,
                   split_col: str = "split") -> DataFrame:
     """Rows and class share on each side of a split, zero cells included.

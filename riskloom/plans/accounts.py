@@ -155,7 +155,7 @@ def training_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and class shares on each side of the stratified split."""
-    return splitting.class_balance(training_split(spark, data_dir))
+    return splitting.expected_balance(encoded_accounts(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom import config
 from riskloom.operators import features
 from riskloom.operators import uploads as U
+from riskloom.operators.resent import resent_uploads
 from riskloom.session import table_path, work_path
 from riskloom.sources import read_uploads, write_table
 
@@ -48,6 +49,11 @@ def upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.upload_quality(raw_uploads(spark, data_dir))
 
 
+def find_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier file under a new identifier."""
+    return resent_uploads(raw_uploads(spark, data_dir))
+
+
 def upload_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct accounts per upload and overall."""
     return U.upload_accounts_approx(valid_uploads(spark, data_dir))

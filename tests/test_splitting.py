@@ -33,6 +33,15 @@ def test_split_is_exact_disjoint_and_stable(spark, small_dir):
     assert split.exceptAll(again).count() == 0
 
 
+def test_balance_follows_from_class_counts(spark):
+    from riskloom.operators.splitting import class_balance, expected_balance
+
+    for labels in ([0] * 7 + [1] * 4, [1] * 3, []):
+        rows = spark.createDataFrame([(i, y) for i, y in enumerate(labels)], "ID int, label int")
+        want = sorted(map(tuple, class_balance(stratified_split(rows)).collect()))
+        assert sorted(map(tuple, expected_balance(rows).collect())) == want
+
+
 def test_folds_round_robin_sizes(spark, small_dir):
     from riskloom.plans.accounts import encoded_accounts
 
