@@ -25,7 +25,7 @@ from riskloom.operators.cleaning import clean_accounts
 from riskloom.operators.profiling import sample_rows
 from riskloom.operators.smote import smote
 from riskloom.plans.accounts import raw_accounts, training_split
-from riskloom.plans.models import knn_search
+from riskloom.plans.models import knn_search, tree_search
 from riskloom.plans.uploads import valid_uploads
 from riskloom.session import work_path
 from riskloom.sources import write_table
@@ -34,17 +34,6 @@ FEATURES = list(config.FEATURES)
 FAMILIES = ("naive_bayes", "knn", "decision_tree", "random_forest", "boosted_trees")
 VARIANTS = ("original", "pca", "mrmr")
 RESAMPLING = ("none", "smote")
-# Compact candidate sets for the 30-run comparison (the full grids are the
-# per-family presets in ``tuning``).
-COMPARE_GRIDS = {
-    "knn": (5, 15),
-    "decision_tree": {"max_depth": (3, 5), "min_split": (2,), "min_leaf": (1,)},
-    "random_forest": {"n_trees": (50,), "max_depth": (5,), "min_split": (5,), "min_leaf": (2,),
-                      "impurity": ("gini", "entropy")},
-    "boosted_trees": {"max_depth": (3,), "learning_rate": (0.1,), "n_trees": (20, 50),
-                      "subsample": (1.0,), "colsample": (1.0,), "gamma": (1,)},
-}
-COMPARE_FOLDS = {"knn": 10, "decision_tree": 5, "random_forest": 5, "boosted_trees": 5}
 UPLOAD_KEY = ("upload_id", "row_num")
 
 
@@ -62,39 +51,35 @@ def _variant(variant: str, train: DataFrame) -> tuple[list, list[str], DataFrame
     return [aligner], chosen, aligner.transform(train)
 
 
-def _tune(family: str, rows: DataFrame, feats: list[str]) -> tuple[dict, T.SearchResult | None]:
+def tune(family: str, rows: DataFrame, feats: list[str]) -> T.SearchResult | None:
+    """Search of the family's whole grid on ``rows``; None if it has nothing to tune."""
     if family == "naive_bayes":
-        return {}, None
+        return None
     if family == "knn":
-        res = knn_search(rows, COMPARE_GRIDS["knn"], 10, feats)
-        return {"k": res.best["k"]}, res
-    from riskloom.operators.splitting import class_counts, stratified_folds
-
-    n = sum(class_counts(rows).values())
-    cands = T.distinct_candidates(family, COMPARE_GRIDS[family], n)
-    folds = COMPARE_FOLDS[family]
-    folded = stratified_folds(rows.select(config.LABEL, *feats), folds)
-    res = T.cross_validate(family, folded, feats, cands, folds, T.METRIC[family], parallelism=4)
-    return res.best, res
-
-
-def fit_run(spark: SparkSession, family: str, variant_stages: list, feats: list[str],
-            rows: DataFrame) -> tuple[PipelineModel, dict, T.SearchResult | None]:
-    """Tune on ``rows``, refit the best candidate and wrap it with its feature stages."""
-    best, res = _tune(family, rows, feats)
+        return knn_search(rows, features=feats)
+    return tree_search(family, rows, features=feats)
+
+
+def fit_run(family: str, variant_stages: list, feats: list[str], rows: DataFrame,
+            best: dict) -> PipelineModel:
+    """Fit the ``best`` candidate on ``rows`` and wrap it with its feature stages."""
     head = [M.AccountEncoder(), M.FeatureAligner(inputCols=FEATURES), *variant_stages]
     if family == "knn":
         clf = M.KNNClassifier(inputCols=feats, k=best["k"]).fit(rows)
-        return PipelineModel(stages=head + [clf]), best, res
+        return PipelineModel(stages=head + [clf])
     asm = M.assembler(feats)
     clf = M.classifier(family, best).fit(asm.transform(rows))
-    return PipelineModel(stages=head + [asm, clf]), best, res
+    return PipelineModel(stages=head + [asm, clf])
 
 
 def train_compare_models(spark: SparkSession, data_dir: str, families=FAMILIES,
                          variants=VARIANTS, resampling=RESAMPLING, parallelism: int = 3
                          ) -> DataFrame:
-    """One metrics row per family x variant x resampling, all on the same test rows."""
+    """One metrics row per family x variant x resampling, all on the same test rows.
+
+    Candidates are compared on real training rows only; synthetic ones join for the refit, so
+    none of them can leak into a validation fold.
+    """
     split = training_split(spark, data_dir)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -111,21 +96,25 @@ def train_compare_models(spark: SparkSession, data_dir: str, families=FAMILIES,
             prepared[(v, r)] = (stages, feats, data)
 
     def run(job):
-        family, v, r = job
-        stages, feats, data = prepared[(v, r)]
-        model, best, res = fit_run(spark, family, stages, feats, data)
-        name = f"{family}-{v}-{r}"
-        model.write().save(f"{base}/pipelines/{name}")
-        if res is not None:
-            write_table(res.table(spark), f"{base}/cv/{name}")
-        scored = M.score(model, test)
-        m = E.binary_metrics(scored).first()
-        return (family, v, r, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"],
-                T.params_text(best))
-
-    jobs = [(f, v, r) for f in families for v in variants for r in resampling]
+        family, v = job
+        search = tune(family, spark.read.parquet(f"{base}/train-{v}"), prepared[(v, resampling[0])][1])
+        best = search.best if search else {}
+        if search:
+            write_table(search.table(spark), f"{base}/cv/{family}-{v}")
+        metrics = []
+        for r in resampling:
+            stages, feats, data = prepared[(v, r)]
+            name = f"{family}-{v}-{r}"
+            model = fit_run(family, stages, feats, data, best)
+            model.write().save(f"{base}/pipelines/{name}")
+            m = E.binary_metrics(write_table(M.score(model, test), f"{base}/scored/{name}")).first()
+            metrics.append((family, v, r, m["accuracy"], m["precision"], m["recall"], m["f1"],
+                            m["roc_auc"], T.params_text(best)))
+        return metrics
+
+    jobs = [(f, v) for f in families for v in variants]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        rows = list(pool.map(run, jobs))
+        rows = [row for found in pool.map(run, jobs) for row in found]
     table = spark.createDataFrame(rows, "model string, variant string, resampling string, "
                                         "accuracy double, precision double, recall double, "
                                         "f1 double, roc_auc double, best_params string")
@@ -138,7 +127,8 @@ def saved_pipeline(spark: SparkSession, data_dir: str, family: str = "naive_baye
     split = training_split(spark, data_dir)
     train = split.where(F.col("split") == "train").drop("split")
     stages, feats, rows = _variant(variant, train)
-    model, _, _ = fit_run(spark, family, stages, feats, rows)
+    search = tune(family, rows, feats)
+    model = fit_run(family, stages, feats, rows, search.best if search else {})
     path = work_path(spark, f"pipeline-{family}-{variant}")
     model.write().save(path)
     return path
