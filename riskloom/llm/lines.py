@@ -117,8 +117,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     without a doc_id pass unchanged.
     """
     named = docs.filter("doc_id is not null")
-    texts = named.select("doc_id", "text")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+    # Dealt out by doc_id once, for every join with the texts and for the window below.
+    texts = named.select("doc_id", "text").repartition("doc_id")
+    lines = named.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         F.struct("doc_id", "line_no").alias("at"), normal(F.col("line")).alias("line"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
     counted = lines.withColumn("count", F.when(F.col("line") == "", 0).otherwise(spaces + 1))
@@ -131,16 +132,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = _edited(texts, first)
     kept = (first.select("at.*").join(gone, ["doc_id", "line_no"], "left_anti").groupBy("doc_id")
             .agg(F.array_sort(F.collect_set("line_no")).alias("__kept")))
-    # The texts are dealt out by doc_id once for this and the steps above; the other columns
-    # come back by doc_id and, should it repeat, by text and place among equal rows.
-    # Nothing is computed from the texts before their shuffle, so that it stays the same.
+    # The other columns come back by doc_id and, should it repeat, by text and place among equal rows.
     split = (texts.withColumn("__place", F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("text")))
              .withColumn("__own", F.xxhash64("text"))
              .join(kept, "doc_id", "left").select("*", F.split("text", "\n").alias("__lines")))
     left = F.transform(F.coalesce("__kept", F.array().cast("array<int>")), lambda i: F.get("__lines", i))
     text = F.when(F.size("__lines") != F.coalesce(F.size("__kept"), F.lit(0)), F.array_join(left, "\n")).otherwise(F.col("text"))
     new = split.select("doc_id", text.alias("text"), "__place", "__own")
-    others = (named.withColumn("__hash", F.xxhash64("text")).drop("text")
+    others = (named.withColumn("__hash", F.xxhash64("text")).drop("text").repartition("doc_id")
               .withColumn("__other", F.row_number().over(Window.partitionBy("doc_id", "__hash").orderBy("__hash"))))
     out = others.join(new, "doc_id").filter("__place - __other = 0 and __own - __hash = 0")
     if "n_chars" in docs.columns:
