@@ -182,8 +182,8 @@ def top_loadings(loadings: DataFrame, n: int = 20) -> DataFrame:
 def signed_contributors(loadings: DataFrame, n: int = 5) -> DataFrame:
     from pyspark.sql import Window
 
-    top = Window.partitionBy("component").orderBy(F.col("loading").desc(), F.col("feature"))
-    bottom = Window.partitionBy("component").orderBy(F.col("loading").asc(), F.col("feature"))
+    top = Window.partitionBy("component").orderBy(F.round("loading", 10).desc(), F.col("feature"))
+    bottom = Window.partitionBy("component").orderBy(F.round("loading", 10).asc(), F.col("feature"))
     a = loadings.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= n) \
         .withColumn("side", F.lit("top"))
     b = loadings.withColumn("rank", F.row_number().over(bottom)).where(F.col("rank") <= n) \

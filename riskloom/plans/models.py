@@ -15,6 +15,7 @@ from riskloom import config
 from riskloom.operators import models as M
 from riskloom.operators import tuning as T
 from riskloom.operators.neighbors import nearest_neighbors
+from riskloom.operators.pca import fit_pca
 from riskloom.operators.ranking import unique_keys
 from riskloom.operators.smote import smote as smote_rows
 from riskloom.operators.splitting import class_counts, stratified_folds
@@ -224,15 +225,20 @@ def tree_nodes(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFr
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a fitted pipeline, load it in a new session and score identically."""
+    """Save a fitted pipeline, load it in a new session and score identically.
+
+    Its stages select the features, scale them, project them on principal components and
+    classify.
+    """
     train, test = _sides(spark, data_dir)
-    model = M.model_pipeline("naive_bayes", FEATURES).fit(train)
+    projection = fit_pca(train, FEATURES).projection()
+    model = M.model_pipeline("naive_bayes", FEATURES, stages=[projection]).fit(train)
     test_path = work_path(spark, "roundtrip-test")
     test = write_table(test, test_path)
     before = write_table(M.score(model, test), work_path(spark, "roundtrip-before"))
     path = _save(model, "roundtrip", spark)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(other).load(path)
     after = write_table(M.score(loaded, other.read.parquet(test_path)),
                         work_path(spark, "roundtrip-after"))
     diff = before.exceptAll(after).count() + after.exceptAll(before).count()

@@ -22,8 +22,8 @@ def _features(df: DataFrame) -> list[str]:
 
 
 def account_pca(spark: SparkSession, data_dir: str) -> tuple[DataFrame, P.PCAFit]:
-    """Encoded accounts (written once) and the PCA fit over all of them."""
-    encoded = write_table(encoded_accounts(spark, data_dir), work_path(spark, "encoded"))
+    """Encoded accounts and the PCA fit over all of them, straight from the scan."""
+    encoded = encoded_accounts(spark, data_dir)
     return encoded, P.fit_pca(encoded, _features(encoded))
 
 
@@ -112,16 +112,17 @@ def mrmr_rank(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def mrmr_select(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """k features by mRMR with avg_bill forced in; writes the reduced train and test tables."""
+    """k features by mRMR with avg_bill forced in; writes the reduced train and test tables.
+
+    Features that are constant among the training rows are dropped before the ranking.
+    """
     from riskloom.operators.features import constant_columns
 
-    info = account_information(spark, data_dir)
-    chosen = S.mrmr_select(info, k)
     split = training_split(spark, data_dir)
     train = split.where(F.col("split") == "train")
-    feats = _features(split)
-    dropped = set(constant_columns(train, feats))
-    keep = [f for f, _, _ in chosen if f not in dropped]
+    varied = split.drop(*constant_columns(train, _features(split)))
+    chosen = S.mrmr_select(S.information(varied, NUMERIC_FEATURES, DISCRETE_FEATURES), k)
+    keep = [f for f, _, _ in chosen]
     reduced = split.select(config.ID, config.LABEL, "split",
                            *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in keep])
     write_table(reduced, work_path(spark, "mrmr-variant"), partition_by=("split",))

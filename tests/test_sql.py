@@ -21,6 +21,10 @@ CASES = {
     "box_stats": (statistics.box_stats, statistics.BOX_STATS_SQL),
     "describe": (statistics.describe, statistics.DESCRIBE_SQL),
     "cramers_v": (statistics.cramers_v, statistics.CRAMERS_V_SQL),
+    "target_rate_by_level": (accounts.target_rate_by_level, accounts.TARGET_RATE_BY_LEVEL_SQL),
+    "dropped_rows": (accounts.dropped_rows, accounts.DROPPED_ROWS_SQL),
+    "preview": (accounts.preview, accounts.PREVIEW_SQL),
+    "upload_quality": (uploads.upload_quality, uploads.UPLOAD_QUALITY_SQL),
     "clean_uploads": (uploads.valid_uploads, uploads.CLEAN_UPLOADS_SQL),
 }
 
