@@ -33,7 +33,7 @@ class Tokens:
     """Tokens of consecutive texts, each followed by an end: hash, class, text and features."""
 
     def __init__(self, data: np.ndarray, borders: np.ndarray):
-        hashes, _, ends, cuts = word_hashes(data, borders)
+        hashes, starts, ends, cuts = word_hashes(data, borders)
         count = np.diff(cuts)
         self.text = np.repeat(np.arange(len(count)), count + 1)
         last = np.cumsum(count + 1) - 1
@@ -43,7 +43,8 @@ class Tokens:
         self.hash[word] = hashes.view(np.int64)
         letters = LOWER[data].astype(np.int64)
         self.kind = np.zeros(len(self.text), np.int64)
-        before = np.where(ends - 2 >= 0, letters[np.maximum(ends - 2, 0)], 0)
+        # What stands before a word of one letter is no part of it.
+        before = np.where(ends - starts > 1, letters[ends - 2], 0)
         self.kind[word] = 1 + (letters[ends - 1] * 31 + before * 17) % (CLASSES - 1)
         first = np.zeros(len(self.text), bool)
         first[last[:-1] + 1] = True
@@ -114,8 +115,8 @@ def count_words(texts: DataFrame) -> DataFrame:
                 words, first, count = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(kinds[first]), pa.array(count)], names=["word", "kind", "count"])
 
-    return (texts.mapInArrow(run, "word long, kind long, count long").groupBy("word", "kind")
-            .agg(F.sum("count").alias("count")))
+    return (texts.mapInArrow(run, "word long, kind long, count long").groupBy("word")
+            .agg(F.min("kind").alias("kind"), F.sum("count").alias("count")))
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:

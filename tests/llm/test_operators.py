@@ -132,6 +132,15 @@ def test_language_model_counts_and_beats_frequencies(spark):
     assert sum(rows[k].score - rows[k].base_score for k in range(150, 200)) > 0
 
 
+def test_words_of_one_letter_are_counted_once(spark):
+    texts = ["a", "b a", "b\na", "b\ta a"]
+    counts = maxent.count_words(docs(spark, texts).select("text").repartition(4)).collect()
+    assert sorted(r["count"] for r in counts) == [3, 4, 5]
+    rows = maxent.score_documents(docs(spark, texts), F.lit(True)).collect()
+    base = {r.doc_id: r.base_score for r in rows}
+    assert base[0] == pytest.approx(np.log10(6 / 16) + np.log10(5 / 16))
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     table = draw.integers(-9, 9, (700, 8))
