@@ -1,9 +1,10 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a word has two factors.  A softmax over word classes looks at hashed
-features of the words before: the last one, the last two, and the last but one by itself.
-Within its class a word has its share of the class's words in the corpus.  Classes group
-words by their last letters, so every word has one and none needs a table.
+A word has a class, given by its last two letters, and a cell within the class, given by its
+hash.  Each is chosen by six decisions between halves.  A decision starts from the halves'
+shares of the corpus and is shifted by hashed features of the words before: the last one, the
+last two, and the last but one by itself.  So they favour words, not just classes.  Words that
+share a cell divide its chance by their counts.
 
 Tasks run gradient steps over their own texts and send back how they changed the weights;
 the mean change is applied to all.  Counts of words cover the whole corpus.  The most common
@@ -23,9 +24,15 @@ from riskloom.llm.components import stored
 from riskloom.llm.textbytes import LOWER, text_slices, word_hashes
 from riskloom.session import table_path
 
-CLASSES, BINS = 32, 1 << 13
+CLASSES, BINS = 64, 1 << 14
 COMMON_WORDS = 1 << 17
-ROUNDS, BATCH, RATE = 2, 1 << 15, 0.5
+ROUNDS, BATCH, RATE = 2, 8_192, np.float32(0.1)
+#: Changes of the weights are added up in so many parts.
+PARTS = 1024
+#: For every class, or cell of one, the six decisions that lead to it (2 and 3 follow 1) and their outcomes.
+STEPS = (CLASSES + np.arange(CLASSES))[:, None] >> np.arange(6, 0, -1)
+TURNS = (2 * ((CLASSES + np.arange(CLASSES))[:, None] >> np.arange(5, -1, -1) & 1) - 1).astype(np.float32)
+SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 END = np.int64(1)  # the hash of the token that ends a text
 
 
@@ -51,57 +58,94 @@ class Tokens:
         first[:1] = True
         one = np.where(first, 2, np.r_[0, self.hash[:-1]]).astype(np.uint64)
         two = np.where(first, 3, np.r_[0, one[:-1].astype(np.int64)]).astype(np.uint64)
-        mix = lambda code, seed: ((code * np.uint64(seed)) >> np.uint64(51)).astype(np.int64)
-        self.features = [mix(one, 0x9E3779B97F4A7C15), BINS + mix(two, 0xC2B2AE3D27D4EB4F),
-                         2 * BINS + mix(one * np.uint64(3) + two, 0x165667B19E3779F9)]
-
-
-def log_softmax(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    """Log probability of every class at each token."""
-    logits = weights[features[0]]
-    for more in (weights[features[1]], weights[features[2]], weights[-1]):
-        logits += more
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return logits
-
-
-def learn(weights: np.ndarray, tokens: Tokens, scale: np.ndarray) -> None:
+        self.features = [one, two, one * np.uint64(3) + two]
+        self.cell = self.kind * CLASSES + (self.hash & (CLASSES - 1))
+
+
+def shares(counts: np.ndarray) -> np.ndarray:
+    """Log odds of every decision by the corpus alone, from the number of tokens in each cell."""
+    found = []
+    for trees in (1, CLASSES):
+        tree = np.zeros((trees, 2 * CLASSES))
+        tree[:, CLASSES:] = counts.reshape(trees, CLASSES, -1).sum(2)
+        for node in range(CLASSES - 1, 0, -1):
+            tree[:, node] = tree[:, 2 * node] + tree[:, 2 * node + 1]
+        logs = np.log(np.maximum(tree, 1e-12))
+        odds = np.zeros((trees, CLASSES))
+        odds[:, 1:] = logs[:, 3::2] - logs[:, 2::2]
+        found.append(odds.ravel())
+    return np.concatenate(found).astype(np.float32)
+
+
+def decisions(weights: np.ndarray, odds: np.ndarray, tokens: Tokens, at: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The BATCH tokens from ``at`` on: outcomes, their log odds, and the weights' places by feature."""
+    kind, cell = np.divmod(tokens.cell[at:at + BATCH], CLASSES)
+    steps, turns = [STEPS.take(x, 0) for x in (kind, cell)], np.hstack([TURNS.take(x, 0) for x in (kind, cell)])
+    score = odds.take(np.hstack([steps[0], (1 + kind)[:, None] * CLASSES + steps[1]]))
+    places = []
+    for k, feature in enumerate(tokens.features):
+        feature = feature[at:at + BATCH]
+        row = lambda code, seed: (code * seed >> np.uint64(50)).astype(np.int64)[:, None]
+        places.append(np.hstack([(row(feature, SEEDS[0]) + k * BINS) * CLASSES + steps[0],
+                                 (row(feature + (1 + kind).astype(np.uint64) * SEEDS[2], SEEDS[1]) + (3 + k) * BINS) * CLASSES + steps[1]]))
+        score += weights.take(places[-1])
+    return turns, np.clip(score * turns, -55, 55), places
+
+
+def log_chance(weights: np.ndarray, odds: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Log probability of every token's cell after the words before it."""
+    return np.concatenate([-np.log((1 + np.exp(-decisions(weights, odds, tokens, at)[1])).prod(1, dtype=np.float64))
+                           for at in range(0, len(tokens.cell), BATCH)])
+
+
+def learn(weights: np.ndarray, odds: np.ndarray, tokens: Tokens, scale: np.ndarray) -> None:
     """One pass of adaptive gradient steps over the tokens, changing the weights in place."""
-    for at in range(0, len(tokens.kind), BATCH):
-        part = [f[at:at + BATCH] for f in tokens.features]
-        slope = np.exp(log_softmax(weights, part))
-        slope[np.arange(len(slope)), tokens.kind[at:at + BATCH]] -= 1
-        change = np.zeros_like(weights)
-        for k, bins in enumerate(part):
-            cells = ((bins - k * BINS) * CLASSES)[:, None] + np.arange(CLASSES)
-            change[k * BINS:(k + 1) * BINS] = np.bincount(cells.ravel(), slope.ravel(), BINS * CLASSES).reshape(BINS, CLASSES)
-        change[-1] = slope.sum(0)
-        scale += change ** 2
-        weights -= RATE * change / np.sqrt(scale + 1)
-
-
-def fit_classes(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the class softmax from all rows of ``texts``, by averaged gradient passes."""
-    weights = np.zeros((3 * BINS + 1, CLASSES), np.float32)
+    for at in range(0, len(tokens.cell), BATCH):
+        turns, score, places = decisions(weights, odds, tokens, at)
+        slope = turns / (1 + np.exp(score))
+        squares, steps = (slope ** 2).ravel(), (RATE * slope).ravel()
+        for place in map(np.ravel, places):
+            np.add.at(scale, place, squares)
+            np.add.at(weights, place, steps / np.sqrt(scale.take(place) + 1))
+
+
+def fit_weights(texts: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Weights of the features from all rows of ``texts``, by averaged gradient passes."""
+    weights = np.zeros(6 * BINS * CLASSES, np.float32)
     for _ in range(rounds):
-        sent = texts.sparkSession.sparkContext.broadcast(weights)
+        sent = texts.sparkSession.sparkContext.broadcast((weights, odds))
 
         def changes(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own, scale, seen = sent.value.copy(), np.zeros_like(sent.value), 0
+            start, odds = sent.value
+            # numpy adds at places ten times faster to arrays of its own type object than to copies of unpickled ones.
+            own, scale, seen = np.zeros(start.size, np.float32), np.zeros(start.size, np.float32), 0
+            own += start
             for batch in batches:
                 for data, borders in text_slices(batch.column(0)):
                     tokens = Tokens(data, borders)
-                    learn(own, tokens, scale)
-                    seen += len(tokens.kind)
+                    learn(own, odds, tokens, scale)
+                    seen += len(tokens.cell)
             if seen:
-                change = ((own - sent.value) * seen).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([float(seen)])], names=["change", "seen"])
-
-        sums = texts.mapInArrow(changes, "change binary, seen double").rdd.map(
-            lambda row: (np.frombuffer(row["change"], np.float32), row["seen"]))
-        zero = (np.zeros(weights.size, np.float32), 0.0)
-        total, seen = sums.treeAggregate(zero, *[lambda a, b: (a[0] + b[0], a[1] + b[1])] * 2, depth=3)
-        weights = weights + total.reshape(weights.shape) / np.float32(max(seen, 1))
+                # Half precision is enough for a change, and halves what tasks send.
+                parts = [x.tobytes() for x in (own - start).astype(np.float16).reshape(PARTS, -1)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array(parts), pa.array([float(seen)] * PARTS)], names=["part", "change", "seen"])
+
+        def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Mean change of each part of the weights, a task's change counting by its tokens."""
+            sums: dict[int, list] = {}
+            for batch in batches:
+                for part, change, seen in zip(*(c.to_pylist() for c in batch.columns)):
+                    total = sums.setdefault(part, [0.0, 0.0])
+                    total[0] = total[0] + np.frombuffer(change, np.float16) * np.float64(seen)
+                    total[1] += seen
+            for part, (change, seen) in sums.items():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([(change / seen).astype(np.float32).tobytes()])], names=["part", "change"])
+
+        sent_back = texts.mapInArrow(changes, "part long, change binary, seen double").repartition("part")
+        weights = weights.copy()
+        for row in sent_back.mapInArrow(means, "part long, change binary").collect():
+            weights.reshape(PARTS, -1)[row["part"]] += np.frombuffer(row["change"], np.float32)
+        sent.unpersist()
     return weights
 
 
@@ -131,27 +175,27 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     counts = stored(count_words(texts), "word-counts")
     total = counts.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).first()
     tokens, words, once = (int(x or 0) for x in total)
-    by_class = {r["kind"]: r["n"] for r in counts.groupBy("kind").agg(F.sum("count").alias("n")).collect()}
-    in_class = np.array([max(1, by_class.get(k, 0)) for k in range(CLASSES)], np.float64)
+    cells = counts.groupBy((F.col("kind") * CLASSES + F.col("word").bitwiseAND(F.lit(CLASSES - 1))).alias("cell")).agg(F.sum("count").alias("n")).toPandas()
+    in_cell = np.zeros(CLASSES ** 2)
+    in_cell[cells["cell"].to_numpy(np.int64)] = cells["n"]
+    odds = shares(in_cell)
     unseen = (once + 1) / (tokens + words + 1)
     common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast((
-        fit_classes(texts), np.r_[common["word"].to_numpy(np.int64), 2**63 - 1], np.r_[common["count"].to_numpy(np.int64), 0]))
+        fit_weights(texts, odds), odds, np.maximum(in_cell, 1), np.r_[common["word"].to_numpy(np.int64), 2**63 - 1], np.r_[common["count"].to_numpy(np.int64), 0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over a text's common words, and over each of its rare words, to be joined.
 
             The former carry any number as their word, so that the join deals them out evenly.
             """
-        weights, known, count = tables.value
+        weights, odds, in_cell, known, count = tables.value
         for batch in batches:
             ids, done = batch.column(0), 0
             for data, borders in text_slices(batch.column(1)):
                 t, n = Tokens(data, borders), len(borders) - 1
-                chance = np.concatenate([log_softmax(weights, [f[a:a + BATCH] for f in t.features])[
-                    np.arange(len(t.kind[a:a + BATCH])), t.kind[a:a + BATCH]] for a in range(0, len(t.kind), BATCH)])
-                chance = chance / np.log(10) - np.log10(in_class[t.kind])
+                chance = log_chance(weights, odds, t) / np.log(10) - np.log10(in_cell[t.cell])
                 place = np.searchsorted(known, t.hash)
                 found = known[place] == t.hash
                 often = np.where(found, count[place], 1)

@@ -141,6 +141,31 @@ def test_words_of_one_letter_are_counted_once(spark):
     assert base[0] == pytest.approx(np.log10(6 / 16) + np.log10(5 / 16))
 
 
+def test_words_before_favour_a_word_within_its_class(spark):
+    texts = ["red fox", "blue box"] * 2000 + ["red fox", "red box"]
+    rows = {r.doc_id: r for r in maxent.score_documents(docs(spark, texts), F.col("doc_id") < 4000).collect()}
+    assert rows[4000].base_score == pytest.approx(rows[4001].base_score)
+    assert rows[4000].score - rows[4001].score > 0.5
+
+
+def test_last_two_letters_make_the_class():
+    text = b"on an at"
+    kinds = maxent.Tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)])).kind
+    assert len(set(kinds.tolist())) == 4
+
+
+def test_chances_of_all_cells_sum_to_one():
+    draw = np.random.default_rng(8)
+    text = b"some words before"
+    tokens = maxent.Tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    cells = maxent.CLASSES ** 2
+    tokens.features = [np.repeat(f[2:3], cells) for f in tokens.features]
+    tokens.cell = np.arange(cells)
+    weights = draw.normal(size=6 * maxent.BINS * maxent.CLASSES).astype(np.float32)
+    chance = np.exp(maxent.log_chance(weights, maxent.shares(draw.integers(0, 9, cells)), tokens))
+    assert chance.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(6)
     table = draw.integers(-9, 9, (700, 8))
