@@ -7,7 +7,7 @@ bucket in at least one.  Within buckets the original vectors are compared in ful
 
 from __future__ import annotations
 
-from math import ceil, log2
+from math import acos, ceil, log2, pi
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,14 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 1) -> np.nd
     return rotation
 
 
+def table_count(key_bits: int, least: float) -> int:
+    """Hash tables that find 98.9% of the pairs at a cosine of ``least``, whatever the length of the keys.
+
+    A bit of two vectors agrees with a probability of 1 - angle / pi.
+    """
+    return ceil(4.5 / (1 - acos(least) / pi) ** key_bits)
+
+
 def compare(part: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links among the rows of a bucket, or between two blocks of one.
 
@@ -85,7 +93,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
 
     # Longer keys for more vectors keep buckets small; more tables make up for them.
     key_bits = min(32, max(4, round(log2(max(2, rows / BUCKET_ROWS)))))
-    tables = ceil(4.5 / 0.93 ** key_bits)
+    tables = table_count(key_bits, least)
     chosen = distinct.filter(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < (1 << 20) * SAMPLE_ROWS / rows)
     sample = np.array([r["vector"] for r in chosen.select("vector").collect()]).reshape(-1, size["size"])
     sample /= np.maximum(np.sqrt((sample ** 2).sum(1)), 1e-300)[:, None]

@@ -180,6 +180,12 @@ def test_search_equals_brute_force(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_longer_keys_find_as_many_pairs():
+    agree = 1 - np.arccos(0.95) / np.pi
+    for bits in range(4, 33):
+        assert 1 - (1 - agree ** bits) ** vectordedup.table_count(bits, 0.95) > 0.98
+
+
 def test_near_vectors_link(spark):
     draw = np.random.default_rng(7)
     table = draw.normal(size=(600, 16))
