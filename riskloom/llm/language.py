@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.components import stored
+from riskloom.llm.sampling import rows_a_group
 from riskloom.llm.textbytes import LOWER, text_slices
 from riskloom.session import table_path
 
@@ -119,14 +121,14 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, texts_a_language: int = TEXTS_A_LANGUAGE) -> LanguageModel:
-    """Learn from the ``text`` and non-null ``lang`` of about ``texts_a_language`` rows per language.
+    """Learn from the ``text`` and non-null ``lang`` of ``texts_a_language`` rows per language.
 
-    The rows are chosen by a hash of their text, so reruns agree.  Each machine is fitted in
-    a task of its own.  Rows with a null text or language don't count.
+    The rows are chosen by a hash, so reruns agree; repeated texts count as often as they occur.
+    Each machine is fitted in a task of its own.  Rows with a null text or language don't count.
     """
     rows = labelled.filter("text is not null and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    chosen = stored(rows_a_group(rows, "lang", texts_a_language), "language-sample")
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
     machines = []
     families = sorted({*map(family_of, languages)})
     if len(families) > 1:
@@ -137,8 +139,6 @@ def fit(labelled: DataFrame, texts_a_language: int = TEXTS_A_LANGUAGE) -> Langua
     if not machines:
         return LanguageModel(languages, {})
     spark = labelled.sparkSession
-    wanted = F.lit(float(texts_a_language)) / F.create_map(*[F.lit(x) for n in counts.items() for x in n])[F.col("lang")]
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted * (1 << 20))
     work = chosen.join(F.broadcast(spark.createDataFrame(machines, "machine string, lang string, side int")), "lang")
 
     def train(part: pd.DataFrame) -> pd.DataFrame:

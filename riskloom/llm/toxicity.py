@@ -16,14 +16,18 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.llm.components import stored
+from riskloom.llm.sampling import rows_a_group
 from riskloom.llm.textbytes import LOWER, text_slices, word_hashes
 from riskloom.session import table_path
 
 #: Labelled texts to learn from, for each label.
 TEXTS_A_LABEL = 2_000
+#: Letters they may hold together, for each label.
+LETTERS_A_LABEL = 50_000_000
 WINDOW, STEP = 64, 32
 WORD_BINS, LETTER_BINS, WIDTH, STATE = 1 << 15, 1 << 12, 8, 8
 BREAKS = ~(((LOWER >= 0x61) & (LOWER <= 0x7A)) | (LOWER >= 0x80))
@@ -209,19 +213,30 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 200, batch: int = 25
     return network
 
 
-def fit(labelled: DataFrame, texts_a_label: int = TEXTS_A_LABEL) -> Network:
-    """Learn from the ``text`` and 0/1 ``toxic`` of about ``texts_a_label`` rows for each label.
+def fit(labelled: DataFrame, texts_a_label: int = TEXTS_A_LABEL, letters_a_label: int = LETTERS_A_LABEL) -> Network:
+    """Learn from the ``text`` and 0/1 ``toxic`` of ``texts_a_label`` rows for each label.
 
-    The rows are chosen by a hash of their text, so reruns agree.  Rows with a null in either
-    column don't count; without any rows all texts score alike.
+    The rows are chosen by a hash, so reruns agree; repeated texts count as often as they occur.
+    Of these rows, the first are taken that hold ``letters_a_label`` letters together.  Rows
+    with a null in either column don't count; without any rows all texts score alike.
     """
     rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    wanted = F.when(F.col("toxic") == 1, texts_a_label / max(1, counts.get(1, 0))).otherwise(texts_a_label / max(1, counts.get(0, 0)))
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted * (1 << 20)).toPandas().sort_values(["text", "toxic"])
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text").rowsBetween(Window.unboundedPreceding, 0)
+    chosen = rows_a_group(rows, "toxic", texts_a_label).withColumn("letters", F.sum(F.length("text")).over(before))
+    chosen = chosen.filter(F.col("letters") <= letters_a_label).select("text", "toxic").toPandas().sort_values(["text", "toxic"])
     return train([*chosen["text"]], chosen["toxic"].to_numpy(np.int64)) if len(chosen) else Network(np.zeros(WORD_BINS, np.float32))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts_a_label: int = TEXTS_A_LABEL) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``texts_a_label`` documents for each label.
+
+    They are chosen by doc_id before any text is read, so that no other text is moved.
+    """
+    known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    # Two labels: at most twice ``texts_a_label`` rows are broadcast.
+    return docs.join(F.broadcast(rows_a_group(known, "toxic", texts_a_label)), "doc_id").select("text", "toxic")
+
+
 def toxicity(text: Column, network: Network) -> Column:
     """Toxicity of a text column from 0 to 1; null and empty texts score like a window without words."""
     @F.arrow_udf("double")
@@ -236,6 +251,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs, labels = (spark.read.parquet(table_path(sf_dir, t)) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    network = fit(docs.filter(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    network = fit(stored(labelled_texts(docs.filter(~held_out).select("doc_id", "text"), labels), "labelled-texts"))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), network).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -104,6 +104,16 @@ def test_language_of_held_out_texts(spark, data_root):
     assert language.fit(table.limit(0)).languages == []
 
 
+def test_repeated_texts_can_be_learned_from(spark):
+    rows = [("the house and the garden", "en", 0)] * 3000 + [("das haus und der garten", "de", 1)] * 3000
+    table = spark.createDataFrame(rows, "text string, lang string, toxic int")
+    model = language.fit(table)
+    found = table.distinct().select(language.identify(F.col("text"), model)["lang_pred"] == F.col("lang")).collect()
+    assert all(r[0] for r in found)
+    scores = dict(table.distinct().select("toxic", toxicity.toxicity(F.col("text"), toxicity.fit(table))).collect())
+    assert scores[0] < 0.3 < scores[1]
+
+
 def test_toxic_texts_are_told_apart(spark):
     draw = random.Random(4)  # invented words; "vile" marks the texts labelled toxic
     words = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(300)]
