@@ -12,8 +12,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -94,9 +93,6 @@ def classifier(family: str, params: dict | None = None, seed: int | None = None)
         return RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=config.LABEL,
                                       bootstrap=True, seed=12345 if seed is None else seed,
                                       **params)
-    if family == "boosted_trees":
-        return GBTClassifier(featuresCol=FEATURES_COL, labelCol=config.LABEL,
-                             seed=42 if seed is None else seed, **params)
     if family == "knn":
         return KNNClassifier(inputCols=None, **params)
     raise ValueError(f"unknown model family: {family}")

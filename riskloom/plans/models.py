@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import config
+from riskloom.functions.groups import feature_group
 from riskloom.operators import models as M
 from riskloom.operators import tuning as T
+from riskloom.operators.boosting import BoostedTreesModel
 from riskloom.operators.neighbors import nearest_neighbors
 from riskloom.operators.pca import fit_pca
 from riskloom.operators.ranking import unique_keys
 from riskloom.operators.smote import smote as smote_rows
-from riskloom.operators.splitting import class_counts, stratified_folds
+from riskloom.operators.splitting import stratified_folds
 from riskloom.plans.accounts import training_split
 from riskloom.session import work_path
 from riskloom.sources import write_table
@@ -123,8 +125,7 @@ def tree_search(family: str, train: DataFrame, grid: dict | None = None,
     """Cross-validated search of a tree family on stratified folds of ``train``."""
     grid = T.GRIDS[family] if grid is None else grid
     folds = T.FOLDS[family]
-    n = sum(class_counts(train).values())
-    cands = T.distinct_candidates(family, grid, n)
+    cands = T.distinct_candidates(family, grid)
     folded = stratified_folds(train.select(config.LABEL, *features), folds)
     return T.cross_validate(family, folded, list(features), cands, folds, T.METRIC[family],
                             parallelism)
@@ -133,9 +134,15 @@ def tree_search(family: str, train: DataFrame, grid: dict | None = None,
 def tuned_tree(spark: SparkSession, data_dir: str, family: str, grid: dict | None = None):
     """(search result, refitted pipeline, test rows) of a tree family."""
     train, test = _sides(spark, data_dir)
-    res = tree_search(family, train, grid)
+    if family == "boosted_trees":
+        folded = stratified_folds(train.select(config.LABEL, *FEATURES), T.FOLDS[family])
+        res, trees = T.boosted_search(folded, FEATURES, T.GRIDS[family] if grid is None else grid)
+        model = PipelineModel([M.AccountEncoder(), M.FeatureAligner(inputCols=FEATURES),
+                               BoostedTreesModel.of(trees, FEATURES)])
+    else:
+        res = tree_search(family, train, grid)
+        model = M.model_pipeline(family, FEATURES, res.best).fit(train)
     write_table(res.table(spark), work_path(spark, f"{family}-cv"))
-    model = M.model_pipeline(family, FEATURES, res.best).fit(train)
     _save(model, family, spark)
     return res, model, test
 
@@ -180,13 +187,29 @@ def _classifier_stage(model: PipelineModel):
     return model.stages[-1]
 
 
+def ranked_importances(model: PipelineModel) -> list[tuple[str, float]]:
+    """Every feature with its normalised importance in a fitted tree model, best first, ties by name."""
+    last = _classifier_stage(model)
+    shares = (last.fitted().importance(len(FEATURES)) if isinstance(last, BoostedTreesModel)
+              else last.featureImportances.toArray())
+    return sorted(zip(FEATURES, map(float, shares)), key=lambda x: (-x[1], x[0]))
+
+
+def model_importances(spark: SparkSession, data_dir: str, grids: dict | None = None) -> DataFrame:
+    """Importance of every feature in the tuned tree, forest and boosted models, side by side."""
+    rows = []
+    for family in ("decision_tree", "random_forest", "boosted_trees"):
+        _, model, _ = tuned_tree(spark, data_dir, family, (grids or T.GRIDS)[family])
+        rows += [(family, f, v, k + 1) for k, (f, v) in enumerate(ranked_importances(model))]
+    table = spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
+    return table.select("model", "feature", feature_group("feature").alias("feature_group"), "importance", "rank")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, family: str = "decision_tree",
                        top: int = 15) -> DataFrame:
     """The most important features of a tuned tree model."""
     _, model, _ = tuned_tree(spark, data_dir, family)
-    imp = _classifier_stage(model).featureImportances.toArray()
-    ranked = sorted(zip(FEATURES, imp), key=lambda x: (-x[1], x[0]))[:top]
-    rows = [(family, i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)]
+    rows = [(family, i + 1, f, v) for i, (f, v) in enumerate(ranked_importances(model)[:top])]
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
 
