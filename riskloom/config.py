@@ -7,8 +7,6 @@ three coded demographic columns and a 0/1 label.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 MONTHS = (1, 2, 3, 4, 5, 6)
 
 # Raw extract: the newest status column is called PAY_0 and there is no PAY_1.
@@ -90,19 +88,3 @@ FEATURES = NUMERIC + ("avg_bill",) + STATUS_FEATURES + ONE_HOT
 # The 21 features that are scaled: amounts, average bill and delays.
 SCALED_FEATURES = NUMERIC + ("avg_bill",) + DELAYS
 BOOLEAN_FEATURES = FLAGS + ONE_HOT
-
-
-@dataclass(frozen=True)
-class Roles:
-    """Column roles of a client table, so operators work on any layout."""
-
-    id_col: str = ID
-    label_col: str = LABEL
-    numeric: tuple[str, ...] = NUMERIC
-    categories: tuple[str, ...] = CATEGORIES
-    status: tuple[str, ...] = STATUS
-    bills: tuple[str, ...] = BILLS
-    code_levels: dict = field(default_factory=lambda: CODE_LEVELS)
-
-
-DEFAULT_ROLES = Roles()

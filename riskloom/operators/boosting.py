@@ -293,6 +293,16 @@ class Grower:
         self.before = None
 
 
+def fit_trees(df: DataFrame, features: Sequence[str], settings: Boosting, trees: int) -> Trees:
+    """One boosted model over all rows."""
+    cuts = cut_points(df, features)
+    grower = Grower(pack(df.withColumn("fold", F.lit(0)), features, cuts), [(settings, -1)], cuts)
+    for _ in range(trees):
+        grower.grow()
+    grower.close()
+    return grower.model(0)
+
+
 class BoostedTreesModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Scores rows with boosted trees: ``probability`` of class 1, and ``prediction`` 1 if it is above 0.5."""
 

@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.statistics import running_counts
+
 RANGE_COUNT = 1024
 APPROX_BUCKETS = 4096
 SCORE_HISTOGRAM_BINS = 20
@@ -334,6 +336,30 @@ def mean_precision(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
         .alias("mean_precision"))
 
 
+def segment_metrics(scored: DataFrame, segments: dict[str, F.Column]) -> DataFrame:
+    """Quality of a scored set within each level of several attributes.
+
+    Rows, rates and threshold metrics per attribute and level; ``roc_auc`` is NULL where a
+    segment has one class.  The area comes from counts per distinct score, sorted by ranges,
+    so one large segment is spread over tasks.
+    """
+    pairs = F.array(*(F.struct(F.lit(a).alias("attribute"), level.cast("string").alias("level")) for a, level in segments.items()))
+    key = ["attribute", "level"]
+    y, said = F.col("label"), F.col("prediction")
+    counts = scored.select("label", "prediction", F.col("probability").alias("value"), F.inline(pairs)).groupBy(*key, "value").agg(
+        F.count("*").alias("rows"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("cnt"),
+        F.count_if((y == 1) & (said == 1)).alias("tp"), F.count_if((y == 0) & (said == 1)).alias("fp"))
+    # Each default scores above the other rows below it, and ties with those of its own score.
+    above = F.col("pos") * (F.col("running") - F.col("cnt") / 2)
+    total = running_counts(counts, key).groupBy(*key).agg(
+        *(F.sum(c).alias(c) for c in ("rows", "pos", "tp", "fp")), F.sum("cnt").alias("neg"), F.sum(above).alias("above"))
+    return total.select(
+        *key, "rows", _div(F.col("pos"), F.col("rows")).alias("actual_rate"), _div(F.col("tp") + F.col("fp"), F.col("rows")).alias("predicted_rate"),
+        _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"), _div(F.col("tp"), F.col("pos")).alias("recall"),
+        _div(F.col("fp"), F.col("neg")).alias("false_positive_rate"),
+        F.try_divide(F.col("above"), (F.col("pos") * F.col("neg")).cast("double")).alias("roc_auc"))
+
+
 def curve_summary(scored: DataFrame, cols: ScoreCols = DEFAULT) -> DataFrame:
     """ROC AUC and average precision from one ordered scan of the scores."""
     o = ordered_scores(scored, cols)

@@ -61,15 +61,6 @@ def one_hot_columns(levels=None) -> list[F.Column]:
     return out
 
 
-def fit_levels(df: DataFrame, columns=config.CATEGORIES) -> dict[str, dict[int, str]]:
-    """Levels that occur in the data, for data-driven one-hot encoding.
-
-    One aggregation; the result is sized by the number of levels.
-    """
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
-    return {c: {i: v for i, v in enumerate(row[c])} for c in columns}
-
-
 def encode_features(df: DataFrame, levels=None, keep=(config.ID, config.LABEL)) -> DataFrame:
     """Transformed rows to the encoded modelling table.
 
@@ -101,6 +92,8 @@ def enforce_types(df: DataFrame) -> DataFrame:
         c = F.col(name)
         if name == config.ID:
             out.append(c.cast("string").alias(name))
+        elif name == "row_num":
+            out.append(c.cast("bigint").alias(name))
         elif name == config.LABEL or name.endswith("_delay"):
             out.append(c.cast("int").alias(name))
         elif name.endswith(("_no_consumption", "_paid_duly")) or name.startswith(
@@ -113,25 +106,15 @@ def enforce_types(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
-def features_as_double(df: DataFrame, features=config.FEATURES,
-                       keep=(config.ID, config.LABEL)) -> DataFrame:
-    """Features as double (true 1, false 0) with the ``keep`` columns first."""
-    return df.select([F.col(c) for c in keep if c in df.columns]
-                     + [F.col(f).cast("double").alias(f) for f in features])
-
-
-def fill_zero(df: DataFrame) -> DataFrame:
-    """Replace missing numeric values by 0."""
-    return df.na.fill(0)
-
-
 def align_features(df: DataFrame, features, keep=()) -> DataFrame:
     """Conform rows to a fitted feature list.
 
-    Absent features become 0, extra columns are dropped, order is fixed and
-    every feature is a double with missing values as 0.
+    A flag of a category level that no row has may be absent and becomes 0; any other absent
+    feature raises ``ValueError``.  Extra columns are dropped, order is fixed and every
+    feature is a double with missing values as 0.
     """
     present = set(df.columns)
+    require_columns(df, [f for f in features if not f.startswith(tuple(f"{c}_" for c in config.CATEGORIES))])
     cols = [F.col(c) for c in keep if c in present]
     for f in features:
         if f in present:

@@ -27,6 +27,8 @@ from riskloom.operators.cleaning import normalize_names
 from riskloom.operators.knn import KNNClassifier, KNNModel
 
 FEATURES_COL = "features"
+#: Columns that pass through the feature stages beside the id and the label.
+CARRIED = ("upload_id", "row_num", "uploaded_at", "lines")
 
 
 class AccountEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -72,7 +74,7 @@ class FeatureAligner(Transformer, HasInputCols, DefaultParamsReadable, DefaultPa
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keep = [c for c in self.getOrDefault(self.keepCols)]
         extra = [c for c in dataset.columns if c not in self.getInputCols() and c not in keep
-                 and c in ("upload_id", "row_num", "uploaded_at")]
+                 and c in CARRIED]
         return feat.align_features(dataset, self.getInputCols(), keep=tuple(extra + keep))
 
 

@@ -46,22 +46,38 @@ def value_counts(long: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return long.groupBy(*group_cols, "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def value_range(value: F.Column) -> F.Column:
+    """Number of the narrow range (about 0.4% wide) that holds a value; it rises with the value."""
+    size = F.floor(F.log1p(F.abs(value)) * 256)
+    return F.when(value < 0, -1 - size).otherwise(size)
+
+
+def running_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Add ``running``, the group's ``cnt`` up to each value, and ``total``, that of all values.
+
+    Only a narrow range of values is ever sorted by one task.  The rows before
+    each range come from a table with one row per group and range.
+    """
+    group_cols = list(group_cols)
+    placed = counts.withColumn("_range", value_range(F.col("value")))
+    up_to = Window.partitionBy(*group_cols).orderBy("_range")
+    ranges = placed.groupBy(*group_cols, "_range").agg(F.sum("cnt").alias("_n")).select(
+        *group_cols, "_range", (F.sum("_n").over(up_to) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*group_cols)).alias("total"))
+    within = Window.partitionBy(*group_cols, "_range").orderBy("value")
+    return placed.join(ranges, [*group_cols, "_range"]).withColumn(
+        "running", F.col("_before") + F.sum("cnt").over(within)).drop("_range", "_before")
+
+
 def exact_quantiles(counts: DataFrame, group_cols: Sequence[str],
                     probs: dict[str, float]) -> DataFrame:
     """Quantiles with linear interpolation at position (m - 1) p.
 
-    ``counts`` has one row per group and distinct value with its count.  A
-    running count over the sorted distinct values gives, for each wanted
-    position, the value holding it: the smallest value whose running count
-    exceeds the position.
+    ``counts`` has one row per group and distinct value with its count.  The
+    value at a position is the smallest one whose running count exceeds it.
     """
     group_cols = list(group_cols)
-    w = Window.partitionBy(*group_cols).orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*group_cols)
-    run = counts.select(*group_cols, "value", "cnt",
-                        F.sum("cnt").over(w).alias("_cum"),
-                        F.sum("cnt").over(w_all).alias("_m"))
+    run = running_counts(counts, group_cols).withColumnsRenamed({"running": "_cum", "total": "_m"})
     aggs = []
     for name, p in probs.items():
         pos = (F.col("_m") - 1) * F.lit(float(p))

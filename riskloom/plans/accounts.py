@@ -15,6 +15,7 @@ from riskloom.functions.groups import feature_group
 from riskloom.operators import cleaning, features, profiling, splitting
 from riskloom.session import table_path, work_path
 from riskloom.sources import read_accounts, read_code_book, write_split, write_table
+from riskloom.sources.csvfiles import read_training_sets, write_training_sets
 
 ACCOUNTS = "card_accounts"
 
@@ -153,6 +154,33 @@ def training_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
     return write_split(split, work_path(spark, "split"))
 
 
+def reload_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training sets as CSV files and read them back with all types restored.
+
+    The variants with principal components and with selected features, both chosen on the
+    training rows, are stored and read back likewise.
+    """
+    from riskloom.operators import pca, selection
+
+    split = training_split(spark, data_dir)
+    train = split.where(F.col("split") == "train")
+    names = [c for c in split.columns if c not in (config.ID, config.LABEL, "split")]
+    information = selection.information(train.select(config.LABEL, *names), config.SCALED_FEATURES, config.BOOLEAN_FEATURES)
+    chosen = [f for f, _, _ in selection.mrmr_select(information)]
+    projection = pca.fit_pca(train, names).projection()
+    key = [config.ID, config.LABEL, "split"]
+    variants = {"original": split, "pca": projection.transform(split).select(*key, *projection.output_columns()),
+                "mrmr": split.select(*key, *chosen)}
+    base = work_path(spark, "training-files")
+    for name, rows in variants.items():
+        write_training_sets(rows, f"{base}/{name}")
+    reloaded = {name: read_training_sets(spark, f"{base}/{name}") for name in variants}
+    for name, rows in reloaded.items():
+        if dict(rows.dtypes) != dict(variants[name].dtypes):
+            raise ValueError(f"the {name} training sets came back with other types")
+    return reloaded["original"]
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and class shares on each side of the stratified split."""
     return splitting.expected_balance(encoded_accounts(spark, data_dir))

@@ -15,7 +15,7 @@ from riskloom import config
 from riskloom.functions.groups import feature_group
 from riskloom.operators import models as M
 from riskloom.operators import tuning as T
-from riskloom.operators.boosting import BoostedTreesModel
+from riskloom.operators.boosting import BoostedTreesModel, Trees
 from riskloom.operators.neighbors import nearest_neighbors
 from riskloom.operators.pca import fit_pca
 from riskloom.operators.ranking import unique_keys
@@ -77,6 +77,18 @@ def knn_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return _neighbours(spark, data_dir, k, exact=False)
 
 
+def knn_neighbors_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Share of the approximate neighbours that are as near as the exact ones, over every test row."""
+    train, test = (write_table(unique_keys(side.select(config.ID, config.LABEL, *FEATURES)), work_path(spark, "keyed"))
+                   for side in _sides(spark, data_dir))
+    reported = nearest_neighbors(test, train, FEATURES, k, exact=False, slab_rows=8192)
+    last = nearest_neighbors(test, train, FEATURES, k).groupBy("q1", "q2").agg(F.max("distance").alias("last"))
+    exact = F.count_if(F.col("distance") <= F.col("last") * (1 + 1e-9))
+    return reported.join(last, ["q1", "q2"]).agg(
+        F.lit(test.count()).cast("bigint").alias("test_rows"), F.count("*").alias("neighbours"), exact.alias("exact_neighbours"),
+        F.try_divide(exact, F.count("*")).alias("recall"))
+
+
 def knn_search(train: DataFrame, candidates=T.KNN_NEIGHBOURS, folds: int = 10,
                features=FEATURES) -> T.SearchResult:
     """F1 of class 1 per number of neighbours by leave-one-fold-out votes.
@@ -120,6 +132,12 @@ def knn_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "neighbours int, mean_f1 double, best boolean")
 
 
+def boosted_search(train: DataFrame, grid: dict | None = None, features=FEATURES) -> tuple[T.SearchResult, Trees]:
+    """Search of the boosted candidates on stratified folds of ``train``, and the best one fitted on all of it."""
+    folded = stratified_folds(train.select(config.LABEL, *features), T.FOLDS["boosted_trees"])
+    return T.boosted_search(folded, features, T.BOOSTING_GRID if grid is None else grid)
+
+
 def tree_search(family: str, train: DataFrame, grid: dict | None = None,
                 features=FEATURES, parallelism: int = 8) -> T.SearchResult:
     """Cross-validated search of a tree family on stratified folds of ``train``."""
@@ -135,8 +153,7 @@ def tuned_tree(spark: SparkSession, data_dir: str, family: str, grid: dict | Non
     """(search result, refitted pipeline, test rows) of a tree family."""
     train, test = _sides(spark, data_dir)
     if family == "boosted_trees":
-        folded = stratified_folds(train.select(config.LABEL, *FEATURES), T.FOLDS[family])
-        res, trees = T.boosted_search(folded, FEATURES, T.GRIDS[family] if grid is None else grid)
+        res, trees = boosted_search(train, grid)
         model = PipelineModel([M.AccountEncoder(), M.FeatureAligner(inputCols=FEATURES),
                                BoostedTreesModel.of(trees, FEATURES)])
     else:

@@ -9,7 +9,9 @@ from riskloom import config
 from riskloom.functions.groups import feature_group
 from riskloom.operators import pca as P
 from riskloom.operators import selection as S
-from riskloom.plans.accounts import encoded_accounts, training_split
+from riskloom.operators.features import transform_features
+from riskloom.operators.neighborinfo import neighbour_information
+from riskloom.plans.accounts import cleaned_accounts, encoded_accounts, training_split
 from riskloom.session import work_path
 from riskloom.sources import write_table
 
@@ -101,6 +103,16 @@ def mutual_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.mutual_info_table(spark, info, DISCRETE_FEATURES)
 
 
+def mutual_info_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information of each feature with default from nearest neighbours; booleans as in ``mutual_info``."""
+    clean = cleaned_accounts(spark, data_dir)
+    # Whole numbers keep distances exact: the sum of the bills stands for their average.
+    bills = sum((F.col(b) for b in config.BILLS[1:]), F.col(config.BILLS[0]))
+    numeric = transform_features(clean).withColumn("avg_bill", bills)
+    found = neighbour_information(numeric, NUMERIC_FEATURES).select("feature", F.lit(False).alias("discrete"), "mi")
+    return found.unionByName(mutual_info(spark, data_dir).filter("discrete"))
+
+
 def mi_top_k(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return S.top_by_information(mutual_info(spark, data_dir), k)
 
@@ -114,13 +126,13 @@ def mrmr_rank(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 def mrmr_select(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """k features by mRMR with avg_bill forced in; writes the reduced train and test tables.
 
-    Features that are constant among the training rows are dropped before the ranking.
+    Only training rows have a say; features that are constant among them are dropped first.
     """
     from riskloom.operators.features import constant_columns
 
     split = training_split(spark, data_dir)
     train = split.where(F.col("split") == "train")
-    varied = split.drop(*constant_columns(train, _features(split)))
+    varied = train.drop(*constant_columns(train, _features(split)))
     chosen = S.mrmr_select(S.information(varied, NUMERIC_FEATURES, DISCRETE_FEATURES), k)
     keep = [f for f, _, _ in chosen]
     reduced = split.select(config.ID, config.LABEL, "split",

@@ -21,14 +21,20 @@ from riskloom.operators import models as M
 from riskloom.operators import pca as P
 from riskloom.operators import selection as S
 from riskloom.operators import tuning as T
-from riskloom.operators.cleaning import clean_accounts
+from riskloom.operators import uploads as U
+from riskloom.operators.bayes import GaussianBayesModel, class_moments, merged
+from riskloom.operators.boosting import BoostedTreesModel, fit_trees
+from riskloom.operators.cleaning import clean_accounts, require_columns
+from riskloom.operators.drift import stability_index
+from riskloom.operators.features import enforce_types, engineer_features
 from riskloom.operators.profiling import sample_rows
 from riskloom.operators.smote import smote
-from riskloom.plans.accounts import raw_accounts, training_split
-from riskloom.plans.models import knn_search, tree_search
-from riskloom.plans.uploads import valid_uploads
+from riskloom.plans.accounts import encoded_accounts, raw_accounts, training_split
+from riskloom.plans.models import boosted_search, knn_search, tree_search
+from riskloom.plans.uploads import encode_uploads, valid_uploads
 from riskloom.session import work_path
 from riskloom.sources import write_table
+from riskloom.sources.csvfiles import UNREADABLE, read_csv_text
 
 FEATURES = list(config.FEATURES)
 FAMILIES = ("naive_bayes", "knn", "decision_tree", "random_forest", "boosted_trees")
@@ -57,6 +63,8 @@ def tune(family: str, rows: DataFrame, feats: list[str]) -> T.SearchResult | Non
         return None
     if family == "knn":
         return knn_search(rows, features=feats)
+    if family == "boosted_trees":
+        return boosted_search(rows, features=feats)[0]
     return tree_search(family, rows, features=feats)
 
 
@@ -67,6 +75,9 @@ def fit_run(family: str, variant_stages: list, feats: list[str], rows: DataFrame
     if family == "knn":
         clf = M.KNNClassifier(inputCols=feats, k=best["k"]).fit(rows)
         return PipelineModel(stages=head + [clf])
+    if family == "boosted_trees":
+        trees = fit_trees(rows, feats, T.boosting_of(best), best["n_trees"])
+        return PipelineModel(stages=[*head, BoostedTreesModel.of(trees, feats)])
     asm = M.assembler(feats)
     clf = M.classifier(family, best).fit(asm.transform(rows))
     return PipelineModel(stages=head + [asm, clf])
@@ -154,6 +165,81 @@ def score_upload(spark: SparkSession, data_dir: str, upload_id: str | None = Non
     return scored
 
 
+def score_csv(spark: SparkSession, path: str, pipeline_path: str) -> DataFrame:
+    """Score a CSV file of clients, raw or encoded, with a saved pipeline.
+
+    The header tells the kind: a monthly delay column means encoded rows, which only get their
+    types back.  Raw records are parsed as upload lines are; those that can't be parsed, and
+    records of either kind that don't fit the header, are written to a quarantine table.
+    Raises ``ValueError`` naming any missing column.  ``upload_id`` and ``row_num`` are kept
+    where the file has them.
+    """
+    rows = read_csv_text(spark, path)
+    whole = rows.where(F.col(UNREADABLE).isNull()).drop(UNREADABLE)
+    base = work_path(spark, "scored-file")
+    if any(c in rows.columns for c in config.DELAYS):
+        clients = enforce_types(whole)
+    else:
+        if "PAY_1" in whole.columns:
+            whole = whole.withColumnRenamed("PAY_1", "PAY_0")
+        require_columns(whole, [c for c in config.RAW_COLUMNS if c != config.LABEL])
+        if config.LABEL not in whole.columns:
+            whole = whole.withColumn(config.LABEL, F.lit(None).cast("string"))
+        if "row_num" in whole.columns:
+            whole = whole.withColumn("row_num", F.col("row_num").cast("bigint"))
+        parsed = write_table(U.parse_lines(whole, raw_values=True), f"{base}/parsed")
+        write_table(U.quarantined_lines(parsed), f"{base}/quarantine")
+        clients = U.valid_rows(parsed)
+    # The text of a broken record is only there if other columns are read with it.
+    write_table(rows.where(F.col(UNREADABLE).isNotNull()), f"{base}/unreadable")
+    return write_table(score_valid_rows(PipelineModel.load(pipeline_path), clients), f"{base}/scores")
+
+
+def latest_account_scores(spark: SparkSession, data_dir: str, pipeline_path: str | None = None) -> DataFrame:
+    """Current default risk of every account, from its latest valid uploaded line.
+
+    The latest line is a maximum over (uploaded_at, upload_id, row_num), so tasks send on one
+    line for each account.
+    """
+    model = PipelineModel.load(pipeline_path or saved_pipeline(spark, data_dir))
+    valid = valid_uploads(spark, data_dir)
+    rest = [c for c in valid.columns if c not in ("uploaded_at", *UPLOAD_KEY, config.ID)]
+    latest = valid.groupBy(config.ID).agg(
+        F.max(F.struct("uploaded_at", *UPLOAD_KEY, *rest)).alias("line"), F.count("*").alias("lines"))
+    scored = M.score(model, latest.select(config.ID, "line.*", "lines"), keep=(config.ID, *UPLOAD_KEY, "uploaded_at", "lines"))
+    return write_table(scored, work_path(spark, "latest-account-scores"))
+
+
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's uploaded clients have drifted from the accounts, per feature."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("uploaded_at") / 86_400_000_000).cast("int"))  # in UTC
+    uploads = valid_uploads(spark, data_dir).withColumn("month", F.date_format(day, "yyyy-MM"))
+    return stability_index(encoded_accounts(spark, data_dir), engineer_features(uploads, keep=("month",)), "month",
+                           config.SCALED_FEATURES, config.BOOLEAN_FEATURES)
+
+
+def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current naive Bayes model against one that also learned from uploaded clients with known outcomes.
+
+    Uploaded rows that are equal in every column count once, and clients of the test side are
+    left out.  The class moments of the new rows are added to those of the training rows.
+    """
+    split = training_split(spark, data_dir)
+    test = split.where(F.col("split") == "test")
+    known = encode_uploads(spark, data_dir).where(F.col(config.LABEL).isNotNull()).select(config.ID, config.LABEL, *FEATURES)
+    new = known.distinct().join(test.select(config.ID), config.ID, "left_anti")
+    current = class_moments(split.where(F.col("split") == "train"), FEATURES)
+    reports = []
+    for name, moments in (("current", current), ("retrained", merged(current, class_moments(new, FEATURES)))):
+        model = PipelineModel([M.AccountEncoder(), M.FeatureAligner(inputCols=FEATURES), GaussianBayesModel.of(moments, FEATURES)])
+        model.write().save(work_path(spark, f"naive-bayes-{name}"))
+        rows = sum(m.rows for m in moments.values())
+        reports.append(E.binary_metrics(M.score(model, test)).select(
+            F.lit(name).alias("model"), F.lit(rows).cast("bigint").alias("training_rows"), F.col("rows").alias("test_rows"),
+            "accuracy", "precision", "recall", "f1", "roc_auc"))
+    return reports[0].unionByName(reports[1])
+
+
 def grouped_metrics(scored: DataFrame, group: str) -> DataFrame:
     """Per group: rows, accuracy, precision, recall, F1 and ROC AUC (NULL with one class)."""
     y, p = F.col(config.LABEL), F.col("prediction")

@@ -6,7 +6,6 @@ from riskloom.sources.accounts import (
     read_accounts,
     read_accounts_csv,
     read_code_book,
-    read_csv_inferred,
 )
 from riskloom.sources.uploads import UPLOAD_SCHEMA, read_uploads
 from riskloom.sources.sinks import write_table, write_split
@@ -18,7 +17,6 @@ __all__ = [
     "read_accounts",
     "read_accounts_csv",
     "read_code_book",
-    "read_csv_inferred",
     "read_uploads",
     "write_table",
     "write_split",

@@ -63,11 +63,6 @@ def read_accounts_csv(spark: SparkSession, path: str, banner: bool = False) -> D
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read an uploaded CSV file with inferred column types."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def read_code_book(spark: SparkSession, path: str) -> DataFrame:
     """Read the documented category codes."""
     return spark.read.schema(CODE_BOOK_SCHEMA).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskloom import config
+from riskloom.operators.cleaning import require_columns
 
 UPLOAD_META = ("upload_id", "row_num", "uploaded_at", "received_at", "file_name")
 # The 23 attribute columns of an upload line, named as in the raw extract.
@@ -25,5 +26,9 @@ UPLOAD_SCHEMA = T.StructType(
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw upload lines with the all-text schema."""
+    """Read raw upload lines with the all-text schema.
+
+    Raises ``ValueError`` naming every column that the files lack; only ``label`` may be missing.
+    """
+    require_columns(spark.read.parquet(path), [c for c in UPLOAD_SCHEMA.names if c != config.LABEL])
     return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
