@@ -4,7 +4,8 @@ A word has a class, given by its last two letters, and a cell within the class,
 hash.  Each is chosen by six decisions between halves.  A decision starts from the halves'
 shares of the corpus and is shifted by hashed features of the words before: the last one, the
 last two, and the last but one by itself.  So they favour words, not just classes.  Words that
-share a cell divide its chance by their counts.
+share a cell divide its chance by their counts.  Words never seen are spelled out by the
+letters' shares of the corpus.
 
 Tasks run gradient steps over their own texts and send back how they changed the weights;
 the mean change is applied to all.  Counts of words cover the whole corpus.  The most common
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import stored
-from riskloom.llm.textbytes import LOWER, text_slices, word_hashes
+from riskloom.llm.textbytes import LOWER, SPACES, text_slices, word_hashes
 from riskloom.session import table_path
 
 CLASSES, BINS = 64, 1 << 14
@@ -48,11 +49,12 @@ class Tokens:
         word[last] = False
         self.hash = np.full(len(self.text), END, np.int64)
         self.hash[word] = hashes.view(np.int64)
-        letters = LOWER[data].astype(np.int64)
+        self.data, self.starts, self.ends = data, starts, ends
+        letter = lambda place: LOWER[data[place]].astype(np.int64)
         self.kind = np.zeros(len(self.text), np.int64)
         # What stands before a word of one letter is no part of it.
-        before = np.where(ends - starts > 1, letters[ends - 2], 0)
-        self.kind[word] = 1 + (letters[ends - 1] * 31 + before * 17) % (CLASSES - 1)
+        before = np.where(ends - starts > 1, letter(ends - 2), 0)
+        self.kind[word] = 1 + (letter(ends - 1) * 31 + before * 17) % (CLASSES - 1)
         first = np.zeros(len(self.text), bool)
         first[last[:-1] + 1] = True
         first[:1] = True
@@ -61,6 +63,25 @@ class Tokens:
         self.features = [one, two, one * np.uint64(3) + two]
         self.cell = self.kind * CLASSES + (self.hash & (CLASSES - 1))
 
+    def letters(self) -> np.ndarray:
+        """How often each byte stands in a word, a space standing for the end of one."""
+        found = np.bincount(self.data, minlength=256)
+        found[0x61:0x7B] += found[0x41:0x5B]
+        found[0x41:0x5B] = found[SPACES] = 0
+        found[0x20] = len(self.ends)
+        return found
+
+    def spelled(self, place: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """Sum of ``logs`` over the letters and the end of the tokens at the given places; 0 for a text's end."""
+        word = np.flatnonzero(self.hash[place] != END)
+        own = place[word] - self.text[place[word]]
+        sizes = self.ends[own] - self.starts[own]
+        first = np.cumsum(sizes) - sizes
+        letters = logs[LOWER[self.data[np.repeat(self.starts[own] - first, sizes) + np.arange(sizes.sum())]]]
+        total = np.zeros(len(place))
+        total[word] = (np.add.reduceat(letters, first) if len(own) else 0) + logs[0x20]
+        return total
+
 
 def shares(counts: np.ndarray) -> np.ndarray:
     """Log odds of every decision by the corpus alone, from the number of tokens in each cell."""
@@ -109,9 +130,17 @@ def learn(weights: np.ndarray, odds: np.ndarray, tokens: Tokens, scale: np.ndarr
             np.add.at(weights, place, steps / np.sqrt(scale.take(place) + 1))
 
 
-def fit_weights(texts: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the features from all rows of ``texts``, by averaged gradient passes."""
-    weights = np.zeros(6 * BINS * CLASSES, np.float32)
+def letter_logs(share: np.ndarray) -> np.ndarray:
+    """Log10 chance of every byte of a word and, at the space, of its end; they add up to 1."""
+    possible = ~SPACES
+    possible[0x20], possible[0x41:0x5B] = True, False
+    chance = np.where(possible, share + 1e-6, 0)
+    return np.log10(chance / chance.sum(), out=np.zeros(256), where=possible)
+
+
+def fit_weights(texts: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the features from all rows of ``texts``, by averaged gradient passes, and ``letter_logs``."""
+    weights, letters = np.zeros(6 * BINS * CLASSES, np.float32), np.zeros(256)
     for _ in range(rounds):
         sent = texts.sparkSession.sparkContext.broadcast((weights, odds))
 
@@ -120,15 +149,18 @@ def fit_weights(texts: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> np.
             # numpy adds at places ten times faster to arrays of its own type object than to copies of unpickled ones.
             own, scale, seen = np.zeros(start.size, np.float32), np.zeros(start.size, np.float32), 0
             own += start
+            letters = np.zeros(256)
             for batch in batches:
                 for data, borders in text_slices(batch.column(0)):
                     tokens = Tokens(data, borders)
                     learn(own, odds, tokens, scale)
                     seen += len(tokens.cell)
+                    letters += tokens.letters()
             if seen:
-                # Half precision is enough for a change, and halves what tasks send.
-                parts = [x.tobytes() for x in (own - start).astype(np.float16).reshape(PARTS, -1)]
-                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array(parts), pa.array([float(seen)] * PARTS)], names=["part", "change", "seen"])
+                # Half precision is enough for a change, and halves what tasks send.  The letters' shares are one more part.
+                parts = [*(own - start).astype(np.float16).reshape(PARTS, -1), (letters / max(1, letters.sum())).astype(np.float16)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(PARTS + 1)), pa.array([x.tobytes() for x in parts]), pa.array([float(seen)] * (PARTS + 1))],
+                                                 names=["part", "change", "seen"])
 
         def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Mean change of each part of the weights, a task's change counting by its tokens."""
@@ -144,9 +176,13 @@ def fit_weights(texts: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> np.
         sent_back = texts.mapInArrow(changes, "part long, change binary, seen double").repartition("part")
         weights = weights.copy()
         for row in sent_back.mapInArrow(means, "part long, change binary").collect():
-            weights.reshape(PARTS, -1)[row["part"]] += np.frombuffer(row["change"], np.float32)
+            change = np.frombuffer(row["change"], np.float32)
+            if row["part"] == PARTS:
+                letters = change
+            else:
+                weights.reshape(PARTS, -1)[row["part"]] += change
         sent.unpersist()
-    return weights
+    return weights, letter_logs(letters)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -169,7 +205,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ``training`` marks the rows of ``docs`` to learn from.  Returns doc_id, n_tokens, n_known
     (tokens that occur in training), train_tokens, base_score and score.  Null texts count as
     empty and hold just their end.  Rows that share a doc_id are added up.  Words never seen
-    share the probability that words seen once have in training, as one word.
+    share the probability that words seen once have in training, each by how it is spelled.
     """
     texts = docs.filter(training).select("text")
     counts = stored(count_words(texts), "word-counts")
@@ -183,14 +219,15 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     common = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas().sort_values("word")
     spark = docs.sparkSession
     tables = spark.sparkContext.broadcast((
-        fit_weights(texts, odds), odds, np.maximum(in_cell, 1), np.r_[common["word"].to_numpy(np.int64), 2**63 - 1], np.r_[common["count"].to_numpy(np.int64), 0]))
+        *fit_weights(texts, odds), odds, np.maximum(in_cell, 1), np.r_[common["word"].to_numpy(np.int64), 2**63 - 1], np.r_[common["count"].to_numpy(np.int64), 0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over a text's common words, and over each of its rare words, to be joined.
 
             The former carry any number as their word, so that the join deals them out evenly.
+            A rare word's ``base`` is the log of its spelling.
             """
-        weights, odds, in_cell, known, count = tables.value
+        weights, letters, odds, in_cell, known, count = tables.value
         for batch in batches:
             ids, done = batch.column(0), 0
             for data, borders in text_slices(batch.column(1)):
@@ -205,7 +242,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 order = np.flatnonzero(~found)[np.lexsort([t.hash[~found], t.text[~found]])]
                 text, word, own = t.text[order], t.hash[order], chance[order]
                 starts = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (word[1:] != word[:-1])]) if len(text) else np.zeros(0, np.int64)
-                rare = [np.diff(np.r_[starts, len(text)]).astype(float), np.zeros(len(starts)), np.add.reduceat(own, starts) if len(starts) else np.zeros(0)]
+                rare = [np.diff(np.r_[starts, len(text)]).astype(float), t.spelled(order[starts], letters), np.add.reduceat(own, starts) if len(starts) else np.zeros(0)]
                 rows = np.r_[np.arange(n), text[starts]]
                 yield pa.RecordBatch.from_arrays([
                     ids.slice(done, n).take(pa.array(rows)), pa.array(np.r_[t.hash[np.searchsorted(t.text, np.arange(n))], word[starts]]), pa.array(np.arange(len(rows)) >= n),
@@ -218,7 +255,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     seen, is_rare = F.col("count").isNotNull(), F.col("rare")
     base = F.when(is_rare, F.col("n") * F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(tokens + words + 1)))).otherwise(F.col("base"))
     score = (F.when(~is_rare, F.col("chance")).when(seen, F.col("chance") + F.col("n") * (F.log10("count") + F.log10(F.lit(1 - unseen))))
-             .otherwise(F.col("n") * F.log10(F.lit(unseen))))
+             .otherwise(F.col("n") * (F.col("base") + F.log10(F.lit(unseen)))))
     return joined.groupBy("doc_id").agg(
         F.sum("n").cast("long").alias("n_tokens"), F.sum(F.when(seen | ~is_rare, F.col("n")).otherwise(0.0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), F.sum(base).alias("base_score"), F.sum(score).alias("score"))

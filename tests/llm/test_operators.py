@@ -158,6 +158,27 @@ def test_words_before_favour_a_word_within_its_class(spark):
     assert rows[4000].score - rows[4001].score > 0.5
 
 
+def test_garbage_scores_below_prose(spark):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("aeioulmnrst", k=5)) for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=50)) for _ in range(300)]
+    texts += [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(50)) for _ in range(20)]
+    rows = maxent.score_documents(docs(spark, texts), F.col("doc_id") < 250).collect()
+    prose, garbage = ([r.score for r in rows if low <= r.doc_id < high] for low, high in ((250, 300), (300, 320)))
+    assert max(garbage) < min(prose)
+
+
+def test_chances_of_all_spellings_sum_to_one():
+    text = b"ab b aab\nB"
+    tokens = maxent.Tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    logs = maxent.letter_logs(tokens.letters() / tokens.letters().sum())
+    assert tokens.letters()[[0x61, 0x62, 0x20, 0x42]].tolist() == [3, 4, 4, 0]
+    chance = 10 ** logs[logs < 0]
+    assert chance.sum() == pytest.approx(1)  # so do all words, each letter by letter to its end
+    assert tokens.spelled(np.arange(5), logs) == pytest.approx([logs[[0x61, 0x62, 0x20]].sum(), logs[[0x62, 0x20]].sum(),
+                                                                logs[[0x61, 0x61, 0x62, 0x20]].sum(), logs[[0x62, 0x20]].sum(), 0])
+
+
 def test_last_two_letters_make_the_class():
     text = b"on an at"
     kinds = maxent.Tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)])).kind
