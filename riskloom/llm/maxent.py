@@ -189,9 +189,9 @@ def count_words(texts: DataFrame) -> DataFrame:
     """Number of occurrences of every token: word (hash), kind and count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [Tokens(*part) for part in text_slices(batch.column(0))]
+            parts = [(t.hash, t.kind) for t in (Tokens(*part) for part in text_slices(batch.column(0)))]
             if parts:
-                hashes, kinds = (np.concatenate([getattr(p, a) for p in parts]) for a in ("hash", "kind"))
+                hashes, kinds = map(np.concatenate, zip(*parts))
                 words, first, count = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(kinds[first]), pa.array(count)], names=["word", "kind", "count"])
 
