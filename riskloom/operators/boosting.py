@@ -193,26 +193,30 @@ class Grower:
         """Best split of each open node of every model at one depth."""
         models, number, seed, width = self.models, len(self.trees), self.seed, len(self.cuts)
         first, nodes, cells = (1 << depth) - 1, 1 << depth, width * BINS
-        busy = np.flatnonzero(opened[:, first:first + nodes].any(1))
+        # Only open nodes have sums: far fewer than a level could hold.
+        held = {int(m): np.flatnonzero(opened[m, first:first + nodes]) for m in np.flatnonzero(opened[:, first:first + nodes].any(1))}
 
         def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((len(busy), 2, nodes * cells))
+            total = {m: np.zeros((2, len(own) * cells)) for m, own in held.items()}
             for block in _blocks(batches, len(models)):
                 cell = block.bins + np.arange(width) * BINS
                 drawn = np.random.default_rng([seed, number, block.id]).random(len(block.label))
-                for k, m in enumerate(busy):
+                for m, own in held.items():
                     settings, fold = models[m]
+                    slot = np.full(first + nodes, -1)
+                    slot[first + own] = np.arange(len(own))
                     node = reach(block.bins, feature[m, :first + nodes], cut[m, :first + nodes])
-                    rows = np.flatnonzero((block.fold != fold) & (drawn < settings.subsample) & opened[m][node] & (node >= first))
+                    rows = np.flatnonzero((block.fold != fold) & (drawn < settings.subsample) & (slot[node] >= 0))
                     chance = 1 / (1 + np.exp(-block.margin[m, rows].astype(np.float64)))
-                    place = (cell[rows] + (node[rows, None] - first) * cells).ravel()
+                    place = (cell[rows] + slot[node[rows], None] * cells).ravel()
                     for part, weight in enumerate((chance - block.label[rows], chance * (1 - chance))):
-                        total[k, part] += np.bincount(place, np.repeat(weight, width), nodes * cells)
-            yield pa.RecordBatch.from_arrays([pa.array(busy, pa.int32()), pa.array([t.tobytes() for t in total], pa.binary())], ["model", "sums"])
+                        total[m][part] += np.bincount(place, np.repeat(weight, width), len(own) * cells)
+            for m, own in total.items():
+                yield pa.RecordBatch.from_arrays([pa.array([m], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["model", "sums"])
 
         def best(table: pa.Table) -> pa.Table:
             m = table["model"][0].as_py()
-            settings = models[m][0]
+            settings, nodes = models[m][0], len(held[m])
             total = sum(np.frombuffer(part.as_py()) for part in table["sums"]).reshape(2, nodes, width, BINS)
             left = total.cumsum(3)
             whole = left[:, :, :1, -1:]
@@ -247,16 +251,17 @@ class Grower:
                 self.before = None
             for row in self._splits(feature, cut, opened, depth):
                 m, settings = row["model"], self.models[row["model"]][0]
-                sums = np.array(row["sums"]).reshape(4, nodes)
+                found, saved = np.array([row["feature"], row["cut"]]), np.array(row["gain"])
+                sums = np.array(row["sums"]).reshape(4, -1)
                 leaf = lambda g, h: -settings.learning_rate * g / (h + settings.penalty)
                 if depth == 0:
                     value[m, 0] = leaf(*sums[:2, 0])
-                for k in np.flatnonzero(opened[m, first:first + nodes] & (np.array(row["gain"]) > settings.min_gain)):
-                    node = first + k
-                    feature[m, node], cut[m, node], gain[m, node] = row["feature"][k], row["cut"][k], row["gain"][k]
-                    left, right = sums[2:, k], sums[:2, k] - sums[2:, k]
-                    value[m, 2 * node + 1], value[m, 2 * node + 2] = leaf(*left), leaf(*right)
-                    opened[m, 2 * node + 1:2 * node + 3] = depth + 1 < settings.max_depth
+                pays = saved > settings.min_gain
+                node = first + np.flatnonzero(opened[m, first:first + nodes])[pays]
+                (feature[m, node], cut[m, node]), gain[m, node] = found[:, pays], saved[pays]
+                left = sums[2:, pays]
+                value[m, 2 * node + 1], value[m, 2 * node + 2] = leaf(*left), leaf(*(sums[:2, pays] - left))
+                opened[m, 2 * node + 1] = opened[m, 2 * node + 2] = depth + 1 < settings.max_depth
         self.trees.append((feature, cut, value, gain))
         self.before, self.state = self.state, self._add(self.state, value, (feature, cut))
         if len(self.trees) % STORED_TREES == 0:
