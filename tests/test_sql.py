@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from riskloom.plans import accounts, statistics, uploads
+from riskloom.plans import accounts, risk, statistics, uploads
 
 CASES = {
     "default_rate_by_delay": (accounts.default_rate_by_delay, accounts.DEFAULT_RATE_BY_DELAY_SQL),
@@ -24,6 +24,7 @@ CASES = {
     "target_rate_by_level": (accounts.target_rate_by_level, accounts.TARGET_RATE_BY_LEVEL_SQL),
     "dropped_rows": (accounts.dropped_rows, accounts.DROPPED_ROWS_SQL),
     "preview": (accounts.preview, accounts.PREVIEW_SQL),
+    "roll_rates": (risk.roll_rates, risk.ROLL_RATES_SQL),
     "upload_quality": (uploads.upload_quality, uploads.UPLOAD_QUALITY_SQL),
     "clean_uploads": (uploads.valid_uploads, uploads.CLEAN_UPLOADS_SQL),
 }
