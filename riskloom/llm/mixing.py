@@ -127,8 +127,14 @@ def words_taken(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, quality: DataFrame | None = None) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with the same columns."""
-    copies = mix_sources(docs, quality).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies.filter("__copies > 0"), "doc_id")
+    """The rows of ``docs`` as often as the mix takes them, with the same columns.
+
+    Rows without a doc_id are told apart by their text and source.
+    """
+    own = F.coalesce("doc_id", F.xxhash64("text", "source").cast(docs.schema["doc_id"].dataType))
+    named = docs.withColumn("__id", own)
+    copies = (mix_sources(named.select(F.col("__id").alias("doc_id"), "source", "text"), quality)
+              .groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")))
+    taken = named.join(copies.filter("__copies > 0"), "__id")
     repeated = taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
     return repeated.select(*docs.columns)

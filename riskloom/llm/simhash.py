@@ -89,6 +89,10 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def first_documents(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, all columns kept."""
-    keep = near_duplicates(docs, words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi")
+    """The document with the smallest doc_id of each near-duplicate group, all columns kept.
+
+    Documents without a doc_id are compared with none, and all of them stay.
+    """
+    named = docs.filter("doc_id is not null")
+    keep = near_duplicates(named, words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
+    return named.join(keep, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -8,6 +8,7 @@ result after its call, even if the messages were recorded in another order.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 import pandas as pd
@@ -21,29 +22,88 @@ REFERENCE = r'"\$result"\s*:\s*"([^"]*)"'
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 ID = ["conv_id", "call_id"]
 
-
-def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
-    """First departure of a value from a JSON schema: types, required and unknown names, enumerations and items."""
-    if isinstance(value, dict) and "$result" in value:
+#: Keywords that limit values of one kind; the others always pass them.
+LIMITS = {
+    "minimum": ("number", lambda value, limit: value >= limit),
+    "maximum": ("number", lambda value, limit: value <= limit),
+    "exclusiveMinimum": ("number", lambda value, limit: value > limit),
+    "exclusiveMaximum": ("number", lambda value, limit: value < limit),
+    "minLength": ("string", lambda value, limit: len(value) >= limit),
+    "maxLength": ("string", lambda value, limit: len(value) <= limit),
+    "pattern": ("string", lambda value, limit: re.search(limit, value)),
+    "minItems": ("array", lambda value, limit: len(value) >= limit),
+    "maxItems": ("array", lambda value, limit: len(value) <= limit),
+}
+#: Keywords that check values in other ways, and those that check nothing.
+CHECKS = {"type", "enum", "const", "required", "properties", "additionalProperties", "items", "anyOf", "oneOf", "allOf", "$ref"}
+REMARKS = {"$schema", "$id", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "format",
+           "deprecated", "readOnly", "writeOnly"}
+
+
+def is_kind(value: Any, kind: str) -> bool:
+    """Whether a JSON value is of a type of JSON Schema; 2.0 is an integer, true is no number."""
+    if kind in ("integer", "number") and isinstance(value, bool):
+        return False
+    return isinstance(value, KINDS.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def equal(a: Any, b: Any) -> bool:
+    """Whether two JSON values are equal; true and 1 are not."""
+    return a == b and isinstance(a, bool) == isinstance(b, bool)
+
+
+def referred(whole: dict, path: str) -> Any:
+    """The part of a schema that a path such as #/$defs/name leads to; None if there is none."""
+    start, *names = path.split("/")
+    part = whole if start == "#" else None
+    for name in names:
+        part = part.get(name.replace("~1", "/").replace("~0", "~")) if isinstance(part, dict) else None
+    return part
+
+
+def fault(value: Any, schema: dict | bool, at: str = "arguments", whole: dict | None = None) -> str | None:
+    """First departure of a value from a JSON schema, or a keyword that can't be checked.
+
+    References lead to parts of ``whole``, the schema itself at first.  A value that stands for
+    the result of another call fits every schema.
+    """
+    whole = schema if whole is None else whole
+    if isinstance(value, dict) and "$result" in value or schema is True:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    if schema is False:
+        return f"{at}: not allowed"
+    if unknown := sorted(schema.keys() - LIMITS.keys() - CHECKS - REMARKS):
+        return f"{at}: can't check {unknown[0]}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_kind(value, k) for k in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    if not any(equal(value, v) for v in schema.get("enum", [schema["const"]] if "const" in schema else [value])):
         return f"{at}: not among the allowed values"
-    parts: list[tuple[Any, dict, str]] = []
+    for name, (kind, fits) in LIMITS.items():
+        if name in schema and is_kind(value, kind) and not fits(value, schema[name]):
+            return f"{at}: breaks {name} {schema[name]}"
+    parts: list[tuple[Any, dict | bool, str]] = [(value, s, at) for s in schema.get("allOf", [])]
+    if "$ref" in schema:
+        if (part := referred(whole, schema["$ref"])) is None:
+            return f"{at}: can't find {schema['$ref']}"
+        parts.append((value, part, at))
+    for name, most in (("anyOf", None), ("oneOf", 1)):
+        fitting = sum(fault(value, s, at, whole) is None for s in schema.get(name, []))
+        if name in schema and (not fitting or most and fitting > most):
+            return f"{at}: fits {fitting} schemas of {name}"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, other = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name in sorted(value):
-            if name not in known and schema.get("additionalProperties") is False:
+            if name not in known and other is False:
                 return f"{at}.{name}: unknown"
-        parts = [(value[n], known[n], f"{at}.{n}") for n in sorted(value) if n in known]
+        parts += [(value[n], known.get(n, other), f"{at}.{n}") for n in sorted(value)]
     elif isinstance(value, list):
-        parts = [(v, schema.get("items", {}), f"{at}[{k}]") for k, v in enumerate(value)]
-    return next((found for part in parts if (found := fault(*part))), None)
+        parts += [(v, schema.get("items", True), f"{at}[{k}]") for k, v in enumerate(value)]
+    return next((found for part in parts if (found := fault(*part, whole))), None)
 
 
 def canonical(value: Any) -> str:
@@ -65,6 +125,8 @@ def written(role: pd.Series, text: pd.Series, call: pd.Series, tool: pd.Series,
                 wrong = "unknown tool" if schema is None else fault(message["arguments"], json.loads(schema))
             except ValueError:
                 message["arguments"], wrong = arguments, "arguments: not JSON"
+            except (re.error, RecursionError) as error:
+                wrong = f"schema: {error}"
         return canonical({k: v for k, v in message.items() if v is not None}), wrong
 
     rows = [one(*(None if pd.isna(x) else x for x in row)) for row in zip(role, text, call, tool, arguments, schema)]
