@@ -60,6 +60,17 @@ def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
             .withColumn("variant", F.col("fingerprint").bitwiseAND(F.get(F.array(*map(F.lit, masks)), "bit"))))
 
 
+def _links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """First documents of all pairs of fingerprints that differ in at most ``max_bits`` bits."""
+    index = _variants(prints, max_bits)
+    other = index.select("bit", "variant", F.col("fingerprint").alias("other"), F.col("first").alias("other_first"))
+    # Spark takes the 64 rows of each fingerprint for one and would broadcast them all.
+    return (index.join(other.hint("merge"), ["bit", "variant"])
+            .filter((F.col("fingerprint") < F.col("other"))
+                    & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits))
+            .select(F.col("first").alias("a"), F.col("other_first").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """Fingerprint and component of every document.
 
@@ -70,13 +81,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     """
     marked = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    index = _variants(prints, max_bits)
-    other = index.select("bit", "variant", F.col("fingerprint").alias("other"), F.col("first").alias("other_first"))
-    links = (index.join(other, ["bit", "variant"])
-             .filter((F.col("fingerprint") < F.col("other"))
-                     & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits))
-             .select(F.col("first").alias("a"), F.col("other_first").alias("b")))
-    groups = connected_components(links)
+    groups = connected_components(_links(prints, max_bits))
     placed = prints.join(groups, prints["first"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
     return marked.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
