@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.operators.neighbors import nearest_neighbors
+from riskloom.operators.neighbors import Regions, nearest_neighbors
 from riskloom.operators.ranking import unique_keys
 from riskloom.operators.smote import smote
 
@@ -54,3 +54,15 @@ def test_smote_balances_and_interpolates(spark):
     assert all(lo[j] <= r[f] <= hi[j] for r in synth for j, f in enumerate(FEATS))
     again = smote(train.repartition(5), FEATS, seed=42).where("synthetic")
     assert out.where("synthetic").exceptAll(again).count() == 0
+
+
+def test_query_rows_visit_only_regions_within_reach(spark):
+    # Made-up rows on a ring: one axis alone can't tell its upper side from its lower one.
+    turn = np.linspace(0, 2 * np.pi, 800, endpoint=False)
+    rows = [(f"{k}", 0, k, 0, [float(np.cos(t)), float(np.sin(t))]) for k, t in enumerate(turn)]
+    train = spark.createDataFrame(rows, "train_id string, train_label int, train_key long, apart long, x array<double>")
+    regions = Regions.fit(train, len(rows), 50)
+    x = np.array([r[4] for r in rows])
+    homes = regions.home(x, np.arange(len(x)))
+    visits = [len(regions.others(x[k:k + 1], homes[k], np.array([0.02 ** 2]), None)[0]) for k in range(0, 800, 20)]
+    assert len(set(homes)) == 16 and max(visits) <= 3
