@@ -66,3 +66,14 @@ def test_query_rows_visit_only_regions_within_reach(spark):
     homes = regions.home(x, np.arange(len(x)))
     visits = [len(regions.others(x[k:k + 1], homes[k], np.array([0.02 ** 2]), None)[0]) for k in range(0, 800, 20)]
     assert len(set(homes)) == 16 and max(visits) <= 3
+
+
+def test_copies_and_left_out_folds_match_brute_force(spark):
+    rows = [(str(k), k % 2, 1.0, 2.0, float(k >= 150), k % 3) for k in range(200)]
+    data = unique_keys(spark.createDataFrame(rows, "ID string, label int, a double, b double, c double, fold int"))
+    found = nearest_neighbors(data, data, FEATS, 4, exclude_col="fold", slab_rows=20, block_rows=30).collect()
+    assert len(found) == 800
+    for r in found:
+        own = rows[int(r.test_id)]
+        want = sorted((abs(o[4] - own[4]), o[0], o[1]) for o in rows if o[5] != own[5])[r["rank"] - 1]
+        assert (r.distance, r.train_id, r.train_label) == want
