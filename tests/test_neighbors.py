@@ -68,6 +68,15 @@ def test_query_rows_visit_only_regions_within_reach(spark):
     assert len(set(homes)) == 16 and max(visits) <= 3
 
 
+def test_approximate_neighbours_are_complete_and_mostly_exact(spark):
+    train, trows = _frame(spark, 400, 5)
+    test, qrows = _frame(spark, 60, 6, ids_from=1000)
+    found = nearest_neighbors(unique_keys(test), unique_keys(train), FEATS, 5, exact=False, slab_rows=50).collect()
+    last = {q: v[0][-1][0] for q, v in _brute(qrows, trows, 5).items()}
+    assert len(found) == 300
+    assert sum(r.distance <= last[r.test_id] + 1e-9 for r in found) >= 270
+
+
 def test_copies_and_left_out_folds_match_brute_force(spark):
     rows = [(str(k), k % 2, 1.0, 2.0, float(k >= 150), k % 3) for k in range(200)]
     data = unique_keys(spark.createDataFrame(rows, "ID string, label int, a double, b double, c double, fold int"))
