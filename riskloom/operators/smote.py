@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import config
@@ -39,8 +39,9 @@ def smote(train: DataFrame, features: Sequence[str] = config.FEATURES, seed: int
     if deficit <= 0 or n_min < 2:
         return original
     minor = unique_keys(base.where(F.col(label_col) == minority), seed).persist()
-    nb = nearest_neighbors(minor, minor, features, k, id_col, label_col, exact=True,
-                           exclude_col="_key", query_key=("_key", "_key2"), train_key="_key")
+    # With one neighbour more, k are left without the row itself, however many copies it has.
+    nb = nearest_neighbors(minor, minor, features, k + 1, id_col, label_col).where("q1 <> train_key")
+    nb = nb.withColumn("rank", F.row_number().over(Window.partitionBy("q1", "q2").orderBy("rank"))).where(F.col("rank") <= k)
     available = nb.groupBy("q1", "q2").agg(F.count(F.lit(1)).alias("_avail"))
     ranked = rank_by_key(minor, [], "_key", n_min, "_rank", tie_cols=["_key2"])
     per, extra = divmod(deficit, n_min)
