@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.selection import coded_columns
 from riskloom.operators.statistics import numeric_long, running_counts, value_counts
+from riskloom.session import work_path
+from riskloom.sources.sinks import write_table
 
 BINS = 10
 #: Shares below this count as this.
@@ -22,10 +26,29 @@ def stored_cuts(df: DataFrame, numeric: Sequence[str], bins: int = BINS) -> dict
     return {r[0]: [*r[1:]] for r in run.groupBy("feature").agg(*cuts).collect()}
 
 
-def _bin_counts(df: DataFrame, groups: Sequence[str], codes: dict[str, F.Column]) -> DataFrame:
-    """Rows of each group, feature and bin."""
-    pairs = F.array(*(F.struct(F.lit(f).alias("feature"), c.cast("int").alias("bin")) for f, c in codes.items()))
-    return df.select(*groups, F.explode(pairs).alias("pair")).groupBy(*groups, "pair.feature", "pair.bin").count()
+def _bin_counts(df: DataFrame, group: Column, cuts: dict[str, list[float]], boolean: Sequence[str]) -> DataFrame:
+    """Rows of each group, feature and bin; a missing boolean has bin -1, a missing number bin 0.
+
+    Rows are counted a batch at a time, so only the counts of each batch are grouped.
+    """
+    values = [F.coalesce(F.col(f).cast("double"), F.lit(-math.inf)).alias(f) for f in cuts]
+    flags = [F.coalesce(F.col(f).cast("double"), F.lit(-1.0)).alias(f) for f in boolean]
+    rows = df.select(group.alias("group"), *values, *flags)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch["group"].dictionary_encode(null_encoding="encode")
+            start = groups.indices.to_numpy() * (BINS + 1) + 1
+            for f in batch.schema.names[1:]:
+                value = batch[f].to_numpy()
+                count = np.bincount(start + (np.searchsorted(cuts[f], value) if f in cuts else value.astype(int)))
+                used = np.flatnonzero(count)
+                yield pa.RecordBatch.from_pydict({
+                    "group": groups.dictionary.take(pa.array(used // (BINS + 1))), "feature": pa.array([f] * len(used), pa.string()),
+                    "bin": pa.array(used % (BINS + 1) - 1, pa.int32()), "count": pa.array(count[used], pa.int64())})
+
+    found = rows.mapInArrow(counted, f"group {rows.dtypes[0][1]}, feature string, bin int, count long")
+    return found.groupBy("group", "feature", "bin").agg(F.sum("count").alias("count"))
 
 
 def stability_index(base: DataFrame, rows: DataFrame, group: str, numeric: Sequence[str],
@@ -39,15 +62,16 @@ def stability_index(base: DataFrame, rows: DataFrame, group: str, numeric: Seque
     cuts = stored_cuts(base, numeric)
     if not cuts:
         return rows.sparkSession.createDataFrame([], f"{group} string, feature string, lines long, psi double")
-    codes = coded_columns(numeric, boolean, cuts)
     known: dict[str, dict[int, int]] = {}
-    for r in _bin_counts(base, [], codes).collect():
+    for r in _bin_counts(base, F.lit(""), cuts, boolean).collect():
         known.setdefault(r["feature"], {})[r["bin"]] = r["count"]
     shares = [(f, [max(LEAST_SHARE, own.get(b, 0) / sum(own.values())) for b in range(2 if f in set(boolean) else BINS)])
               for f, own in known.items()]
     # One row for each feature.
     expected = F.broadcast(rows.sparkSession.createDataFrame(shares, "feature string, expected array<double>"))
-    found = _bin_counts(rows, [group], codes).groupBy(group, "feature").agg(
+    # Stored, as a plan that joins them would take minutes to optimise over the many expressions that encode the rows.
+    counts = write_table(_bin_counts(rows, F.col(group), cuts, boolean), work_path(rows.sparkSession, "bin-counts"))
+    found = counts.groupBy(F.col("group").alias(group), "feature").agg(
         F.sum("count").alias("lines"), F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("bins"))
     share = lambda b: F.greatest(F.lit(LEAST_SHARE), F.coalesce(F.try_element_at("bins", b), F.lit(0)) / F.col("lines"))
     terms = F.transform("expected", lambda p, b: (share(b) - p) * F.ln(share(b) / p))

@@ -138,3 +138,10 @@ def test_selection_follows_training_rows_only(spark, small_dir):
 def test_reported_neighbours_are_mostly_exact(spark, small_dir):
     row = models.knn_neighbors_recall(spark, small_dir).first()
     assert row.neighbours == 5 * row.test_rows and 0.9 <= row.recall <= 1
+
+
+def test_drift_is_not_planned_over_the_encoding_of_its_rows(spark):
+    rows = spark.createDataFrame([("m", 1.0, True), ("m", 2.0, False)], "month string, x double, up boolean")
+    found = drift.stability_index(rows, rows.withColumn("x", F.col("x") + 12345), "month", ["x"], ["up"])
+    assert "12345" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.feature: r.lines for r in found.collect()} == {"x": 2, "up": 2}
