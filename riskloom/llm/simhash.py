@@ -82,9 +82,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     marked = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = connected_components(_links(prints, max_bits))
-    placed = prints.join(groups, prints["first"] == groups["node"], "left").select(
+    # As in the components, neither table may be unpacked in the driver.
+    placed = prints.join(groups.hint("merge"), prints["first"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(placed.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
