@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -125,19 +126,23 @@ class PCAProjection(Model, _ProjectionParams, DefaultParamsReadable, DefaultPara
         return [f"{prefix}{j + 1}" for j in range(self.components())]
 
     def score_columns(self) -> list[F.Column]:
+        """One column for each component; all are computed together, a batch of rows at a time."""
         cols = self.getInputCols()
         means, stds = self.getOrDefault(self.means), self.getOrDefault(self.stds)
         w = np.array(self.getOrDefault(self.loadings)).reshape(-1, len(cols))
-        z = [(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(mu)) / F.lit(sd)
-             for c, mu, sd in zip(cols, means, stds)]
-        out = []
-        for j, name in enumerate(self.output_columns()):
-            terms = [zi * F.lit(float(w[j, i])) for i, zi in enumerate(z) if w[j, i] != 0.0]
-            expr = terms[0] if terms else F.lit(0.0)
-            for t in terms[1:]:
-                expr = expr + t
-            out.append(expr.alias(name))
-        return out
+
+        @F.arrow_udf("array<double>")
+        def scores(values: pa.Array) -> pa.Array:
+            x = values.flatten().to_numpy().reshape(-1, len(cols))
+            total = np.zeros((len(w), len(x)))
+            for value, mean, std, loading in zip(x.T, means, stds, w.T):
+                used = loading != 0
+                total[used] += np.outer(loading[used], (value - mean) / std)
+            ends = np.arange(len(x) + 1, dtype=np.int32) * len(w)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(total.T.ravel()))
+
+        found = scores(F.array(*(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols)))
+        return [found[j].alias(name) for j, name in enumerate(self.output_columns())]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs = set(self.getInputCols())
