@@ -68,7 +68,9 @@ def monitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The scorings with a known outcome are written with their probability and that outcome.
     """
     model = _bayes_pipeline(class_moments(encoded_accounts(spark, data_dir), FEATURES))
-    rows = write_table(with_next_outcome(valid_uploads(spark, data_dir)), work_path(spark, "scorings"))
+    # Stored first: the join below would otherwise carry the parsing of every value in its conditions.
+    valid = write_table(valid_uploads(spark, data_dir), work_path(spark, "valid-uploads"))
+    rows = write_table(with_next_outcome(valid), work_path(spark, "scorings"))
     day = F.date_from_unix_date(F.floor(F.unix_micros("uploaded_at") / 86_400_000_000).cast("int"))  # in UTC
     month = F.date_format(day, "yyyy-MM").alias("month")
     scored = M.score(model, rows.where(F.col(config.LABEL).isNotNull()),

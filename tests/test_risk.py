@@ -112,3 +112,11 @@ def test_saved_calibrated_pipeline_scores_raw_rows(spark, small_dir, tmp_path):
     raw = accounts.raw_accounts(spark, small_dir).na.drop().limit(50)
     again = PipelineModel.load(str(tmp_path / "model")).transform(raw).select(config.ID, "calibrated")
     assert sorted(again.collect()) == sorted(model.transform(raw).select(config.ID, "calibrated").collect())
+
+
+def test_monitoring_joins_stored_rows(spark, small_dir, monkeypatch):
+    joined = []
+    monkeypatch.setattr(risk, "with_next_outcome", lambda rows: joined.append(rows) or outcomes.with_next_outcome(rows))
+    risk.monitor_scores(spark, small_dir)
+    plan = joined[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Relation") and "regexp" not in plan
