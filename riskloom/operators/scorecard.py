@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from math import log
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import config
 from riskloom.functions.groups import feature_group
-from riskloom.operators.drift import stored_cuts
-from riskloom.operators.selection import coded_columns
+from riskloom.operators.drift import BINS, stored_cuts
+from riskloom.session import work_path
+from riskloom.sources.sinks import write_table
 
 INTERCEPT = "intercept"
 #: Weight of the squared coefficients beside the mean loss.
 PENALTY = 0.005
+#: Passes over the rows that the regression may take; it needs about seven.
+MOST_STEPS = 100
 CARD_SCHEMA = "feature string, bin int, upper double, rows bigint, defaults bigint, woe double, points double"
 #: Feature groups that a score is split into.
 PARTS = ("Payment_Delays", "On_Time_Payments", "No_Consumption", "Gender", "Education", "Marital_Status",
@@ -36,33 +39,88 @@ def scorecard(rows: DataFrame, numeric: Sequence[str] = config.SCALED_FEATURES,
     Only the counts of ranges reach the driver: at most ten for each feature.
     """
     spark = rows.sparkSession
-    codes = coded_columns(numeric, boolean, cuts) if (cuts := stored_cuts(rows, numeric)) else {}
-    cells = [F.struct(F.lit(f).alias("feature"), c.cast("int").alias("bin"), F.col(f).cast("double").alias("value"))
-             for f, c in codes.items()]
-    counts = rows.select(F.col(label).alias("label"), F.inline(F.array(*cells))).groupBy("feature", "bin").agg(
-        F.max("value").alias("upper"), F.count("*").alias("rows"), F.sum("label").alias("defaults")).collect() if cells else []
-    total = sum(r["rows"] for r in counts if r["feature"] == numeric[0])
-    defaults = sum(r["defaults"] for r in counts if r["feature"] == numeric[0])
+    cuts = stored_cuts(rows, numeric)
+    if not cuts:
+        return spark.createDataFrame([], CARD_SCHEMA)
+    names = [*numeric, *boolean]
+    known = rows.select(F.col(label).cast("int").alias("label"), *(F.col(f).cast("double").alias(f) for f in names))
+
+    def coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Values and range numbers of all features, one line for each row."""
+        values = np.stack([batch[f].to_numpy(zero_copy_only=False) for f in names], 1)
+        return values, np.stack([np.searchsorted(cuts[f], v) if f in cuts else v for f, v in zip(names, values.T)], 1).astype(np.uint8)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper, count, defaults = np.full(len(names) * BINS, -np.inf), *np.zeros((2, len(names) * BINS), np.int64)
+        for batch in batches:
+            values, codes = coded(batch)
+            cell = codes + np.arange(len(names)) * BINS
+            np.maximum.at(upper, cell.ravel(), values.ravel())
+            count += np.bincount(cell.ravel(), minlength=len(count))
+            defaults += np.bincount(cell[batch["label"].to_numpy() == 1].ravel(), minlength=len(count))
+        used = np.flatnonzero(count)
+        yield pa.RecordBatch.from_pydict({"cell": used.astype(np.int32), "upper": upper[used], "rows": count[used], "defaults": defaults[used]})
+
+    counts = known.mapInArrow(counted, "cell int, upper double, rows long, defaults long").groupBy("cell").agg(
+        F.max("upper"), F.sum("rows"), F.sum("defaults")).collect()
+    total, defaults = (sum(r[k] for r in counts if r["cell"] < BINS) for k in (2, 3))
     if defaults in (0, total):
         return spark.createDataFrame([], CARD_SCHEMA)
     rate = defaults / total
-    woe: dict[str, dict[int, float]] = {f: {} for f in codes}
-    for r in counts:
-        odds = (r["defaults"] + rate) / (r["rows"] - r["defaults"] + 1 - rate)
-        woe[r["feature"]][r["bin"]] = log(odds) - log(rate / (1 - rate))
-
-    def evidence(feature: str) -> F.Column:
-        known = woe[feature]
-        return F.get(F.array(*(F.lit(known.get(b, 0.0)) for b in range(max(known) + 1))), codes[feature]).alias(feature)
-
-    weighed = VectorAssembler(inputCols=[*codes], outputCol="evidence").transform(
-        rows.select(F.col(label).cast("double").alias("__label"), *map(evidence, codes)))
-    fitted = LogisticRegression(featuresCol="evidence", labelCol="__label", regParam=2 * PENALTY, standardization=False,
-                                tol=1e-12, maxIter=500).fit(weighed.select("evidence", "__label"))
-    weights = dict(zip(codes, map(float, fitted.coefficients.toArray())))
-    card = [(r["feature"], r["bin"], r["upper"], r["rows"], r["defaults"], woe[r["feature"]][r["bin"]],
-             weights[r["feature"]] * woe[r["feature"]][r["bin"]]) for r in counts]
-    return spark.createDataFrame([*card, (INTERCEPT, 0, None, total, defaults, 0.0, float(fitted.intercept))], CARD_SCHEMA)
+    woe = np.zeros((len(names), BINS))
+    for cell, _, n, bad in counts:
+        woe.flat[cell] = log((bad + rate) / (n - bad + 1 - rate)) - log(rate / (1 - rate))
+
+    def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"label": batch["label"], "codes": [c.tobytes() for c in coded(batch)[1]]})
+
+    codes = write_table(known.mapInArrow(stored, "label int, codes binary"), work_path(spark, "value-ranges"))
+    intercept, *weights = map(float, fitted_weights(codes, woe, total, rate))
+    card = [(names[cell // BINS], cell % BINS, upper, n, bad, float(woe.flat[cell]), weights[cell // BINS] * float(woe.flat[cell]))
+            for cell, upper, n, bad in counts]
+    return spark.createDataFrame([*card, (INTERCEPT, 0, None, total, defaults, 0.0, intercept)], CARD_SCHEMA)
+
+
+def fitted_weights(codes: DataFrame, woe: np.ndarray, rows: int, rate: float) -> np.ndarray:
+    """Intercept and weights of the penalised logistic regression of ``label`` on weights of evidence.
+
+    ``woe`` holds them by feature and range number.  Newton's method needs few passes: each sums
+    the slopes and the curvature of the loss over all rows.  A step that raises the loss is halved.
+    """
+    width = len(woe)
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros((width + 3, width + 1))
+            for batch in batches:
+                label = batch["label"].to_numpy()
+                code = np.frombuffer(b"".join(batch["codes"].to_pylist()), np.uint8).reshape(-1, width)
+                x = np.column_stack([np.ones(len(code)), woe[np.arange(width), code]])
+                odds = x @ weights
+                chance = 1 / (1 + np.exp(-odds))
+                found[0, 0] += (np.logaddexp(0, odds) - label * odds).sum()
+                found[1] += (chance - label) @ x
+                found[2:] += (x.T * (chance * (1 - chance))) @ x
+            yield pa.RecordBatch.from_pydict({"place": np.arange(found.size, dtype=np.int32), "value": found.ravel()})
+
+        found = codes.mapInArrow(run, "place int, value double").groupBy("place").agg(F.sum("value")).collect()
+        return np.array([value for _, value in sorted(found)]).reshape(width + 3, -1) / rows
+
+    penalty = np.r_[0.0, np.full(width, 2 * PENALTY)]
+    weights = before = np.r_[log(rate / (1 - rate)), np.zeros(width)]
+    lowest = np.inf
+    for _ in range(MOST_STEPS):
+        (loss, *_), slope, *curve = sums(weights)
+        loss += penalty @ weights ** 2 / 2
+        if loss > lowest + 1e-12:
+            weights = (weights + before) / 2
+            continue
+        step = np.linalg.solve(curve + np.diag(penalty), slope + penalty * weights)
+        before, lowest, weights = weights, loss, weights - step
+        if np.abs(step).max() < 1e-7:  # the error left is about its square
+            break
+    return weights
 
 
 def explained_scores(rows: DataFrame, card: DataFrame, keep: Sequence[str]) -> DataFrame:

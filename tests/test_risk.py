@@ -120,3 +120,16 @@ def test_monitoring_joins_stored_rows(spark, small_dir, monkeypatch):
     risk.monitor_scores(spark, small_dir)
     plan = joined[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Relation") and "regexp" not in plan
+
+
+def test_scorecard_regression_takes_few_passes(spark):
+    draw = np.random.default_rng(9)
+    codes, woe = draw.integers(0, 10, (3000, 4), np.uint8), draw.normal(0, 1.5, (4, 10))
+    x = np.column_stack([np.ones(3000), woe[np.arange(4), codes]])
+    label = (draw.random(3000) < 1 / (1 + np.exp(-x @ [-1, 1, 0.5, 2, 0]))).astype(int)
+    table = spark.createDataFrame([*zip(label.tolist(), map(bytes, codes))], "label int, codes binary")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scorecard, "MOST_STEPS", 12)
+        found = scorecard.fitted_weights(table, woe, 3000, float(label.mean()))
+    slope = x.T @ (1 / (1 + np.exp(-x @ found)) - label) / 3000 + np.r_[0, np.full(4, 0.01)] * found
+    assert np.abs(slope).max() < 1e-9
