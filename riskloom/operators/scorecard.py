@@ -136,17 +136,20 @@ def explained_scores(rows: DataFrame, card: DataFrame, keep: Sequence[str]) -> D
         ranges.setdefault(r["feature"], []).append(r)
     if not ranges:
         rows = rows.where(F.lit(False))
-    base = F.lit(ranges.pop(INTERCEPT)[0]["points"] if ranges else 0.0)
+    base = ranges.pop(INTERCEPT)[0]["points"] if ranges else 0.0
+    earned = [(f, own[0]["part"], [r["upper"] for r in own[:-1]], np.array([r["points"] for r in own])) for f, own in ranges.items()]
+    names = [f.name for f in rows.select(*keep).schema]
 
-    def points(feature: str) -> F.Column:
-        *lower, last = ranges[feature]
-        earned = F
-        for r in lower:
-            earned = earned.when(F.col(feature).cast("double") <= r["upper"], F.lit(r["points"]))
-        return earned.otherwise(F.lit(last["points"])) if lower else F.lit(last["points"])
-
-    parts = [sum((points(f) for f, own in ranges.items() if own[0]["part"] == p), F.lit(0.0)).alias(p) for p in PARTS]
-    summed = rows.select(*keep, base.alias("base"), *parts).withColumn("score", sum(map(F.col, PARTS), F.col("base")))
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = {p: np.zeros(len(batch)) for p in PARTS}
+            for feature, part, upper, points in earned:
+                parts[part] += points[np.searchsorted(upper, batch[f"value_{feature}"].to_numpy(zero_copy_only=False))]
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), *map(pa.array, parts.values())], [*names, *PARTS])
+
+    schema = rows.select(*keep, *(F.lit(0.0).alias(p) for p in PARTS)).schema
+    values = rows.select(*keep, *(F.col(f).cast("double").alias(f"value_{f}") for f in ranges))
+    summed = values.mapInArrow(added, schema).withColumn("base", F.lit(base)).withColumn("score", sum(map(F.col, PARTS), F.col("base")))
     highest = F.greatest(*PARTS)
     return summed.select(*keep, (1 / (1 + F.exp(-F.col("score")))).alias("probability"), "score", "base", *PARTS,
                          F.coalesce(*(F.when(F.col(p) == highest, p) for p in sorted(PARTS))).alias("main_reason"))
