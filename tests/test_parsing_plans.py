@@ -1,7 +1,10 @@
 """Plans of jobs over uploaded text: each value is parsed once, whatever is made of it."""
 
+import pytest
+
 from riskloom.operators import scorecard
-from riskloom.plans import uploads
+from riskloom.plans import scoring, uploads
+from riskloom.sources.csvfiles import UNREADABLE
 
 
 def _plan(df) -> str:
@@ -27,3 +30,12 @@ def test_points_are_looked_up_outside_the_plan(spark):
     assert {r.ID: (r.Demographics_Basic, r.score) for r in found.collect()} == {
         "a": (0.0, 0.5), "b": (20.0, 20.5), "c": (70.0, 70.5), "d": (70.0, 70.5)}
     assert _plan(found).count("CASE WHEN") <= len(scorecard.PARTS)
+
+
+def test_csv_records_are_stored_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "clients.csv").write_text("ID,AGE\n1,30\n2\n")  # made up; the second record is broken
+    stored = []
+    monkeypatch.setattr(scoring, "write_table", lambda df, path, write=scoring.write_table: stored.append(write(df, path)) or stored[-1])
+    with pytest.raises(ValueError, match="LIMIT_BAL"):
+        scoring.score_csv(spark, str(tmp_path / "clients.csv"), "")
+    assert sorted((r.ID, r[UNREADABLE]) for r in stored[0].collect()) == [("1", None), ("2", "2")]
