@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.operators.neighbors import Regions, nearest_neighbors
+from riskloom.operators.neighbors import Regions, nearest_lists, nearest_neighbors
 from riskloom.operators.ranking import unique_keys
 from riskloom.operators.smote import smote
 
@@ -86,3 +86,18 @@ def test_copies_and_left_out_folds_match_brute_force(spark):
         own = rows[int(r.test_id)]
         want = sorted((abs(o[4] - own[4]), o[0], o[1]) for o in rows if o[5] != own[5])[r["rank"] - 1]
         assert (r.distance, r.train_id, r.train_label) == want
+
+
+def test_lists_that_are_complete_at_home_are_not_merged(spark):
+    # Two far groups of made-up rows: no row needs the other group's region.
+    rows = [(str(k), k % 2, float(1000 * (k >= 40)) + k, 0.0, 0.0, k % 3) for k in range(80)]
+    data = unique_keys(spark.createDataFrame(rows, "ID string, label int, a double, b double, c double, fold int"))
+    lists = nearest_lists(data, data, FEATS, 3, exclude_col="fold", slab_rows=40)
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Aggregate")
+    found = lists.collect()
+    assert len(found) == 80
+    for r in found:
+        own = rows[int(r.test_id)]
+        want = sorted((abs(o[2] - own[2]), o[0]) for o in rows if o[5] != own[5])[:3]
+        assert r.apart == own[5] and [(n.distance, n.train_id) for n in r.near] == want
